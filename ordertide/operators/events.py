@@ -38,19 +38,25 @@ def order_cohort(orders: DataFrame, max_user_id: int = 200) -> DataFrame:
     return orders.where(F.col("user_id") <= max_user_id).select(*EVENT_FIELDS)
 
 
-def encode_order_events(orders: DataFrame) -> DataFrame:
-    """One keyed message per order row: key is the user id as text, value JSON.
+def order_event_messages(orders: DataFrame) -> DataFrame:
+    """Keyed messages of order rows, with the user and order number kept for ordering.
 
-    Ids and slots are JSON integers; the gap is a JSON number or an explicit
-    ``null`` (never omitted).
+    Key is the user id as text; value is the JSON object of the six event
+    fields.  Ids and slots are JSON integers; the gap is a JSON number or an
+    explicit ``null`` (never omitted).
     """
     value = F.to_json(
         F.struct(F.col("order_id"), F.col("user_id"), F.col("order_number"),
                  F.col("order_dow"), F.col("order_hour_of_day"),
                  F.col("days_since_prior_order").cast("double").alias("days_since_prior_order")),
         {"ignoreNullFields": "false"})
-    return orders.select("order_id", F.col("user_id").cast("string").alias("key"),
-                         value.alias("value"))
+    return orders.select("order_id", "user_id", "order_number",
+                         F.col("user_id").cast("string").alias("key"), value.alias("value"))
+
+
+def encode_order_events(orders: DataFrame) -> DataFrame:
+    """One ``(order_id, key, value)`` message per order row, repeated rows kept."""
+    return order_event_messages(orders).select("order_id", "key", "value")
 
 
 def order_for_publish(messages: DataFrame, user: str = "user_id",

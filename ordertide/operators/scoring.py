@@ -19,14 +19,13 @@ UNREADABLE_BODY = "unreadable_body"
 OFFER_PAUSE, NO_ACTION = "offer_pause", "none"
 
 
-def _numeric_value(v: Column, field: str) -> Column:
-    """The field as a finite double when it is a JSON number or numeric text, else NULL."""
-    node = F.try_variant_get(v, f"$.{field}", "variant")
+def _numeric_value(node: Column) -> Column:
+    """A JSON node as a finite double when it is a number or numeric text, else NULL."""
     kind = F.schema_of_variant(node)
-    is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    value = (F.when(is_number, F.try_variant_get(v, f"$.{field}", "double"))
-             .when(kind == "STRING",
-                   F.trim(F.try_variant_get(v, f"$.{field}", "string")).try_cast("double")))
+    is_number = (kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+                 | kind.startswith("DECIMAL"))
+    value = (F.when(is_number, F.try_variant_get(node, "$", "double"))
+             .when(kind == "STRING", F.trim(F.try_variant_get(node, "$", "string")).try_cast("double")))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
@@ -38,19 +37,26 @@ def check_scoring_input(requests: DataFrame, body: str = "body") -> DataFrame:
     gap_mean, gap_std, gap_max, gap_min`` that is missing, null, boolean or
     not numeric; ``n_gaps`` must also be whole.  No range checks apply.  The
     features are filled only on valid rows.
+
+    The body is parsed once into a VARIANT column and each field is read in
+    its own projection, which keeps the generated code of each step small.
     """
-    v = F.try_parse_json(F.col(body))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    values = {f: _numeric_value(v, f) for f in FEATURES}
-    whole = values["n_gaps"] == F.floor(values["n_gaps"])
-    reason = F.when(~is_object, F.lit(UNREADABLE_BODY))
+    cols = requests.columns
+    parsed = requests.withColumn("_v", F.try_parse_json(F.col(body)))
+    parsed = parsed.withColumn("_object", F.coalesce(
+        F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
+    for f in FEATURES:
+        parsed = parsed.withColumn(f"_{f}", _numeric_value(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")))
+    reason = F.when(~F.col("_object"), F.lit(UNREADABLE_BODY))
     for f in FEATURES:
-        ok = values[f].isNotNull() & (whole if f == "n_gaps" else F.lit(True))
+        ok = F.col(f"_{f}").isNotNull()
+        if f == "n_gaps":
+            ok = ok & (F.col("_n_gaps") == F.floor(F.col("_n_gaps")))
         reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(f"invalid_{f}"))
-    out = requests.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    typed = [F.when(F.col("valid"), values[f].cast("bigint" if f == "n_gaps" else "double")).alias(f)
+    out = parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    typed = [F.when(F.col("valid"), F.col(f"_{f}").cast("bigint" if f == "n_gaps" else "double")).alias(f)
              for f in FEATURES]
-    return out.select(*[c for c in requests.columns], "valid", "reason", *typed)
+    return out.select(*cols, "valid", "reason", *typed)
 
 
 def valid_features(checked: DataFrame) -> DataFrame:

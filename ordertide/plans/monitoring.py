@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import drift, metrics, registry, scoring
+from ordertide.operators import drift, explore, metrics, registry, scoring
 from ordertide.operators.features import FEATURES, churn_dataset
 from ordertide.session import run_folder
 from ordertide.sources.tables import read_table
@@ -146,3 +146,32 @@ def promotion_decision(spark: SparkSession, data_dir: str, challenger_auc: float
 def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry replayed as successive challengers."""
     return registry.promotion_history(spark, read_table(spark, data_dir, "model_metrics"))
+
+
+def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_dataset(read_table(spark, data_dir, "shop_orders"))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per churn class, total and churn rate."""
+    return explore.class_balance(_dataset(spark, data_dir))
+
+
+def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-gap density histogram per churn class."""
+    return explore.class_histogram(_dataset(spark, data_dir))
+
+
+def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each feature with the churn label."""
+    return explore.label_correlations(_dataset(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five churn dataset rows by customer id."""
+    return explore.preview_rows(_dataset(spark, data_dir))
+
+
+def churn_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance, histograms and correlations of the churn dataset in one table."""
+    return explore.churn_exploration(_dataset(spark, data_dir))

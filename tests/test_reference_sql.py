@@ -1,0 +1,47 @@
+"""Each query with a SQL statement of its result is checked against DuckDB.
+
+Runs over the smallest scale and over the deliberately messy copy of the
+tables (NULLs, repeated rows and repeated keys).
+"""
+
+import pytest
+
+from compare import assert_same
+from ordertide.plans import events, modeling, monitoring, warehouse
+from ordertide.plans.reference_sql import available, reference_sql
+
+QUERIES = {
+    **{name: getattr(warehouse, name) for name in [
+        "dim_product", "dim_customer", "dim_time", "all_order_lines", "fact_order_line",
+        "fact_with_product", "product_reorder_stats", "top_products", "check_primary_keys",
+        "duplicate_order_numbers", "mark_last_order", "history_orders", "history_gap_stats",
+        "churn_labels", "churn_dataset", "complete_training_rows"]},
+    **{name: getattr(events, name) for name in [
+        "order_cohort", "validate_order_events", "running_customer_state", "ingest_counts",
+        "customer_cadence", "cadence_segments", "state_quality_gate", "warehouse_row_counts",
+        "backfill_customer_state", "ingest_order_stream", "live_segment_counts"]},
+    **{name: getattr(monitoring, name) for name in [
+        "quantile_cuts", "bin_shares", "feature_psi", "drift_status", "drift_verdict",
+        "monitor_feature_drift", "check_scoring_input", "recommend_action", "roc_auc",
+        "confusion_matrix", "classification_report", "champion_auc", "promotion_decision",
+        "promotion_history", "class_balance", "class_histogram", "label_correlations",
+        "preview_rows"]},
+    "cap_sample": modeling.cap_sample,
+    "feature_matrix": modeling.feature_matrix,
+}
+
+ORDERED = {"top_products", "promotion_history"}
+
+
+def test_every_statement_has_a_query():
+    assert set(available()) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_sql(spark, data_root, folder, name):
+    data_dir = data_root / folder
+    if not (data_dir / "shop_orders.parquet").exists():
+        pytest.skip(f"no tables in {data_dir}")
+    assert_same(QUERIES[name](spark, str(data_dir)), reference_sql(name), str(data_dir),
+                ordered=name in ORDERED)

@@ -70,65 +70,73 @@ def order_for_publish(messages: DataFrame, user: str = "user_id",
     return messages.repartitionByRange(user).sortWithinPartitions(user, number)
 
 
-def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
-
-
 def decode_order_events(messages: DataFrame) -> DataFrame:
     """Parse each message value into a VARIANT column ``event``.
 
     ``readable`` is false, and ``reason`` ``unreadable_json``, when the value
     is NULL or empty, not UTF-8, not JSON (``NaN`` included), or not a JSON
-    object.  ``payload`` keeps the text with invalid bytes replaced.
+    object.  ``payload`` keeps the text with invalid bytes replaced.  A
+    parsed value is an object exactly when its first non-blank character is
+    ``{``, which is much cheaper to test than deriving the value's schema.
     """
     text = F.col("value").cast("string")
     parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    is_object = F.col("event").isNotNull() & text.rlike(r"^\s*\{")
     return (messages
             .withColumn("event", parsed)
-            .withColumn("readable", F.coalesce(
-                F.schema_of_variant(F.col("event")).startswith("OBJECT"), F.lit(False)))
+            .withColumn("readable", F.coalesce(is_object, F.lit(False)))
             .withColumn("reason", F.when(~F.col("readable"), F.lit(UNREADABLE_JSON)))
             .withColumn("payload", F.make_valid_utf8(text)))
 
 
-def rejection_reason(event: Column) -> Column:
-    """First failing rule for a readable event, NULL when it is valid.
+def rejection_reason(user_id: Column, order_number: Column, gap: Column) -> Column:
+    """First failing rule for the three checked fields of a readable event, NULL when valid.
 
-    User id: a JSON integer (negative allowed).  Order number: a JSON
-    integer of at least 1 that fits an int.  Gap: absent, null, or a number
-    in 0..365 inclusive.  Other fields are not checked.
+    Each argument is the field's VARIANT value (NULL when the key is
+    missing).  User id: a JSON integer (negative allowed).  Order number: a
+    JSON integer of at least 1 that fits an int.  Gap: absent, null, or a
+    number in 0..365 inclusive.  Other fields are not checked.
     """
-    uid_t = _json_type(event, "user_id")
-    num_t = _json_type(event, "order_number")
-    gap_t = _json_type(event, "days_since_prior_order")
-    number = F.try_variant_get(event, "$.order_number", "bigint")
-    gap = F.try_variant_get(event, "$.days_since_prior_order", "double")
+    uid_t = F.schema_of_variant(user_id)
+    num_t = F.schema_of_variant(order_number)
+    gap_t = F.schema_of_variant(gap)
+    number = F.try_variant_get(order_number, "$", "bigint")
+    gap_value = F.try_variant_get(gap, "$", "double")
     gap_is_number = gap_t.isin("BIGINT", "DOUBLE", "FLOAT") | gap_t.startswith("DECIMAL")
     return (F.when(~F.coalesce(uid_t.isin(*_INTEGER_TYPES), F.lit(False)), F.lit(INVALID_USER_ID))
             .when(~F.coalesce(num_t.isin(*_INTEGER_TYPES) & (number >= 1)
                               & (number <= 2147483647), F.lit(False)),
                   F.lit(INVALID_ORDER_NUMBER))
             .when(gap_t.isNotNull() & (gap_t != "VOID")
-                  & ~F.coalesce(gap_is_number & gap.between(0, 365), F.lit(False)),
+                  & ~F.coalesce(gap_is_number & gap_value.between(0, 365), F.lit(False)),
                   F.lit(GAP_OUT_OF_RANGE)))
 
 
 def validate_order_events(messages: DataFrame) -> DataFrame:
     """Decode each message and give it a rejection reason, or NULL when valid.
 
-    Valid rows also carry the typed fields ``user_id``, ``order_number`` and
-    ``gap`` (a missing gap key is a NULL gap).
+    Rows also carry the typed fields ``user_id``, ``order_number`` and
+    ``gap`` (a missing gap key is a NULL gap); they are meaningful on valid
+    rows.
+
+    The checked fields come out of a one-element ``inline`` generator.  A
+    filter on ``reason`` (keeping valid events, or rejected ones) then stays
+    above the generator instead of being pushed below the projection, where
+    the optimizer would inline the whole JSON parse into the filter and parse
+    every message twice.
     """
     d = decode_order_events(messages)
     ev = F.col("event")
-    reason = F.coalesce(F.col("reason"), rejection_reason(ev))
-    valid = reason.isNull()
-    return (d.withColumn("reason", reason)
-            .withColumn("user_id", F.when(valid, F.try_variant_get(ev, "$.user_id", "bigint")))
-            .withColumn("order_number",
-                        F.when(valid, F.try_variant_get(ev, "$.order_number", "int")))
-            .withColumn("gap", F.when(valid, F.try_variant_get(
-                ev, "$.days_since_prior_order", "double").cast(GAP_TYPE))))
+    uid = F.try_variant_get(ev, "$.user_id", "variant")
+    num = F.try_variant_get(ev, "$.order_number", "variant")
+    gap = F.try_variant_get(ev, "$.days_since_prior_order", "variant")
+    checked = F.struct(
+        F.coalesce(F.col("reason"), rejection_reason(uid, num, gap)).alias("reason"),
+        F.try_variant_get(uid, "$", "bigint").alias("user_id"),
+        F.try_variant_get(num, "$", "int").alias("order_number"),
+        F.try_variant_get(gap, "$", "double").cast(GAP_TYPE).alias("gap"))
+    keep = [c for c in d.columns if c != "reason"]
+    return d.select(*keep, F.inline(F.array(checked)))
 
 
 def accepted_events(validated: DataFrame) -> DataFrame:
@@ -202,3 +210,11 @@ def segment_summary(state: DataFrame, frequent: int = 10, regular: int = 25) ->
     return (cadence_segments(state, frequent, regular).groupBy("segment")
             .agg(F.count(F.lit(1)).alias("customer_count"))
             .withColumn("computed_at", F.current_timestamp()))
+
+
+def dead_letter_summary(letters: DataFrame) -> DataFrame:
+    """Dead letters per reason, with the first and last arrival time."""
+    return (letters.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.min("received_at").alias("first_received"),
+                 F.max("received_at").alias("last_received")))

@@ -110,3 +110,20 @@ def top_products(stats: DataFrame, k: int = 10) -> DataFrame:
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "product_name", "aisle", "purchases", "reorder_pct")
             .orderBy("rank"))
+
+
+def orders_by_day_part(fact: DataFrame, times: DataFrame) -> DataFrame:
+    """Lines, distinct orders and reorder rate per part of the day.
+
+    The time dimension has at most 7 x 24 rows, a bound that makes its
+    broadcast safe at any data size.
+    """
+    joined = fact.select("order_id", "time_id", "reordered").join(
+        F.broadcast(times.select("time_id", "day_part")), "time_id")
+    return (joined.groupBy("day_part")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.sum("reordered").alias("_reordered"))
+            .select("day_part", "lines", "orders",
+                    round_half_up(F.try_divide((F.col("_reordered") * 100).cast("decimal(38,0)"),
+                                               F.col("lines").cast("decimal(20,0)")), 1).alias("reorder_pct")))

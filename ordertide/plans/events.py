@@ -58,6 +58,11 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.dead_letters(_validated(spark, data_dir))
 
 
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per reason with first and last arrival."""
+    return ev.dead_letter_summary(ev.dead_letters(_validated(spark, data_dir)))
+
+
 def running_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer running state over the valid messages."""
     return _state(spark, data_dir)

@@ -88,6 +88,11 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.top_products(mart.product_reorder_stats(_fact_products(spark, data_dir)))
 
 
+def orders_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders and reorder rate per part of the day."""
+    return mart.orders_by_day_part(_fact(spark, data_dir), mart.dim_time(_orders(spark, data_dir)))
+
+
 def mark_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows with the customer's highest order number."""
     return feat.mark_last_order(_orders(spark, data_dir))

@@ -26,6 +26,8 @@ QUERIES = {
         "confusion_matrix", "classification_report", "champion_auc", "promotion_decision",
         "promotion_history", "class_balance", "class_histogram", "label_correlations",
         "preview_rows"]},
+    "orders_by_day_part": warehouse.orders_by_day_part,
+    "dead_letter_summary": events.dead_letter_summary,
     "cap_sample": modeling.cap_sample,
     "feature_matrix": modeling.feature_matrix,
 }

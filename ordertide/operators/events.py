@@ -127,16 +127,18 @@ def validate_order_events(messages: DataFrame) -> DataFrame:
     """
     d = decode_order_events(messages)
     ev = F.col("event")
-    uid = F.try_variant_get(ev, "$.user_id", "variant")
-    num = F.try_variant_get(ev, "$.order_number", "variant")
-    gap = F.try_variant_get(ev, "$.days_since_prior_order", "variant")
+    keep = [c for c in d.columns if c != "reason"]
+    fields = d.select(*d.columns,
+                      F.try_variant_get(ev, "$.user_id", "variant").alias("_uid"),
+                      F.try_variant_get(ev, "$.order_number", "variant").alias("_num"),
+                      F.try_variant_get(ev, "$.days_since_prior_order", "variant").alias("_gap"))
+    uid, num, gap = F.col("_uid"), F.col("_num"), F.col("_gap")
     checked = F.struct(
         F.coalesce(F.col("reason"), rejection_reason(uid, num, gap)).alias("reason"),
         F.try_variant_get(uid, "$", "bigint").alias("user_id"),
         F.try_variant_get(num, "$", "int").alias("order_number"),
         F.try_variant_get(gap, "$", "double").cast(GAP_TYPE).alias("gap"))
-    keep = [c for c in d.columns if c != "reason"]
-    return d.select(*keep, F.inline(F.array(checked)))
+    return fields.select(*keep, F.inline(F.array(checked)))
 
 
 def accepted_events(validated: DataFrame) -> DataFrame:

@@ -38,25 +38,30 @@ def check_scoring_input(requests: DataFrame, body: str = "body") -> DataFrame:
     not numeric; ``n_gaps`` must also be whole.  No range checks apply.  The
     features are filled only on valid rows.
 
-    The body is parsed once into a VARIANT column and each field is read in
-    its own projection, which keeps the generated code of each step small.
+    The body is parsed once into a VARIANT column; the verdict and the typed
+    features come out of a one-element ``inline`` generator, so a later
+    filter on ``valid`` stays above it rather than being pushed down with
+    the whole parse inlined into it.
     """
     cols = requests.columns
     parsed = requests.withColumn("_v", F.try_parse_json(F.col(body)))
-    parsed = parsed.withColumn("_object", F.coalesce(
-        F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
-    for f in FEATURES:
-        parsed = parsed.withColumn(f"_{f}", _numeric_value(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")))
+    is_object = F.coalesce(F.col("_v").isNotNull() & F.col(body).rlike(r"^\s*\{"), F.lit(False))
+    # Typed values in a projection, where repeated subexpressions are computed once.
+    parsed = parsed.select(*cols, is_object.alias("_object"), *[
+        _numeric_value(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")).alias(f"_{f}")
+        for f in FEATURES])
     reason = F.when(~F.col("_object"), F.lit(UNREADABLE_BODY))
     for f in FEATURES:
         ok = F.col(f"_{f}").isNotNull()
         if f == "n_gaps":
             ok = ok & (F.col("_n_gaps") == F.floor(F.col("_n_gaps")))
         reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(f"invalid_{f}"))
-    out = parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    typed = [F.when(F.col("valid"), F.col(f"_{f}").cast("bigint" if f == "n_gaps" else "double")).alias(f)
+    verdict = F.struct(reason.alias("reason"), *[F.col(f"_{f}").alias(f"_{f}") for f in FEATURES])
+    out = parsed.select(*cols, F.inline(F.array(verdict)))
+    valid = F.col("reason").isNull()
+    typed = [F.when(valid, F.col(f"_{f}").cast("bigint" if f == "n_gaps" else "double")).alias(f)
              for f in FEATURES]
-    return out.select(*cols, "valid", "reason", *typed)
+    return out.select(*cols, valid.alias("valid"), "reason", *typed)
 
 
 def valid_features(checked: DataFrame) -> DataFrame:

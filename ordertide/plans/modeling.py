@@ -26,7 +26,7 @@ from ordertide.sources.tables import read_table, table_path
 class TrainingSettings:
     num_trees: int = 200
     seed: int = 42
-    max_depth: int = 12
+    max_depth: int = 10
     test_share: float = 0.25
     neighbours: int = 5
 

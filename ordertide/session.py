@@ -41,6 +41,10 @@ def build_session(master: str | None = None, app_name: str = "ordertide",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task; give it room for
+            # 200-tree forests unless the caller chose a size.
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false").config(

@@ -12,7 +12,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 

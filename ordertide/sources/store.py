@@ -47,3 +47,9 @@ def load_raw_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.schema(SCHEMAS[name])
             .csv(f"{csv_dir.rstrip('/')}/{file}", header=True, escape='"', mode="FAILFAST")
             for name, file in files.items()}
+
+
+def read_features(spark: SparkSession, root: str, cols: list[str],
+                  table: str = "churn_dataset") -> DataFrame:
+    """Chosen columns of the stored churn dataset; Parquet reads only those columns."""
+    return read_stored(spark, root, "ml", table).select(*cols)

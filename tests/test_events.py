@@ -128,3 +128,17 @@ def test_stream_equals_batch_on_the_exported_topic(spark, small_dir):
     batch = sorted(map(tuple, plans.running_customer_state(spark, small_dir).collect()))
     streamed = sorted(map(tuple, plans.ingest_order_stream(spark, small_dir).collect()))
     assert batch == streamed
+
+
+def test_state_snapshots_give_the_same_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_stream, "SNAPSHOT_EVERY", 1)
+    source = tmp_path / "topic"
+    root = str(tmp_path / "out")
+    for part, (start, values) in enumerate([(0, [_event(1, None), _event(3, 7)]),
+                                            (2, [_event(2, 5)]), (3, [_event(4, 10), b"{bad"])]):
+        msgs = _messages(spark, values, start=start).withColumnRenamed("timestampType", "timestamp_type")
+        msgs.write.parquet(str(source / f"part{part}"))
+        order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root)
+    state = order_stream.read_customer_state(spark, root).first()
+    assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (4, 4, 22.0, 3)
+    assert spark.read.parquet(order_stream.snapshot_path(root)).select("as_of").distinct().count() == 2

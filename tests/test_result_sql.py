@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 from ordertide.plans import events, modeling, monitoring, warehouse
-from ordertide.plans.reference_sql import available, reference_sql
+from ordertide.plans.result_sql import available, result_sql
 
 QUERIES = {
     **{name: getattr(warehouse, name) for name in [
@@ -45,5 +45,5 @@ def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = data_root / folder
     if not (data_dir / "shop_orders.parquet").exists():
         pytest.skip(f"no tables in {data_dir}")
-    assert_same(QUERIES[name](spark, str(data_dir)), reference_sql(name), str(data_dir),
+    assert_same(QUERIES[name](spark, str(data_dir)), result_sql(name), str(data_dir),
                 ordered=name in ORDERED)

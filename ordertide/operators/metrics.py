@@ -62,7 +62,7 @@ def confusion_matrix(scored: DataFrame, score: str = "score", label: str = "labe
               .select(F.col(label).cast("int").alias("actual"),
                       F.when(F.col(score) > threshold, 1).otherwise(0).alias("predicted"))
               .groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("count")))
-    spark = SparkSession.getActiveSession()
+    spark = scored.sparkSession
     grid = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)],
                                  "actual int, predicted int")
     # The grid has four rows, so it is broadcast.

@@ -79,6 +79,11 @@ def promotion_history(spark: SparkSession, registry: DataFrame,
     numbered = (registry.select("version_id", "saved_at",
                                 recorded_auc(F.col("metrics")).alias("auc"))
                 .withColumn("seq", F.row_number().over(Window.orderBy("saved_at", "version_id"))))
+    # Every recursion step reads the numbered registry: materialise it once
+    # (parsing each record's JSON a single time) in the checkpoint folder.
+    from ordertide.session import checkpoint_root
+    checkpoint_root(spark)
+    numbered = numbered.checkpoint()
     numbered.createOrReplaceTempView("registry_sequence")
     # One recursion step per record: lift the default depth limit.
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")

@@ -60,7 +60,7 @@ def _one_row(parts: DataFrame) -> dict:
 
 
 def train_and_evaluate(dataset: DataFrame, settings: TrainingSettings,
-                       with_baseline: bool = True) -> tuple[object, dict]:
+                       with_baseline: bool = True, parallel_fits: bool = True) -> tuple[object, dict]:
     """Split, fit the baseline and the rebalanced forest, evaluate on the test rows.
 
     Returns the final model and a metrics dict (``auc``, ``recall``,
@@ -71,11 +71,29 @@ def train_and_evaluate(dataset: DataFrame, settings: TrainingSettings,
     counts = (train.select(F.lit(1).alias("_train")).unionByName(test.select(F.lit(0).alias("_train")))
               .agg(F.sum("_train").alias("n_train"), F.sum(1 - F.col("_train")).alias("n_test")).first())
     result = {"n_train": int(counts["n_train"] or 0), "n_test": int(counts["n_test"] or 0)}
-    if with_baseline:
-        result["baseline_recall"] = _one_row(_evaluate(_fit(train, settings), test))["recall"]
-    balanced = smote(train, FEATURES, LABEL, settings.neighbours, settings.seed).checkpoint()
-    final = _fit(balanced, settings)
-    result.update(_one_row(_evaluate(final, test)))
+
+    def baseline() -> dict:
+        return {"baseline_recall": _one_row(_evaluate(_fit(train, settings), test))["recall"]}
+
+    def rebalanced():
+        balanced = smote(train, FEATURES, LABEL, settings.neighbours, settings.seed).checkpoint()
+        final = _fit(balanced, settings)
+        return final, _one_row(_evaluate(final, test))
+
+    if parallel_fits:
+        # The two fits are independent Spark jobs; submitting them from two
+        # threads lets the scheduler run their stages side by side.
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            base_future = pool.submit(baseline) if with_baseline else None
+            final, scores = pool.submit(rebalanced).result()
+            if base_future is not None:
+                result.update(base_future.result())
+    else:
+        if with_baseline:
+            result.update(baseline())
+        final, scores = rebalanced()
+    result.update(scores)
     return final, result
 
 

@@ -9,7 +9,7 @@ features.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.columns import exact_mean, round_half_up
@@ -81,17 +81,24 @@ def churn_dataset(orders: DataFrame, threshold_days: int = 30, min_gaps: int = 2
 
     Equivalent to joining ``history_gap_stats`` of ``history_orders`` with
     ``churn_labels`` on the user and keeping users with at least ``min_gaps``
-    gaps, but planned as two aggregations and no join:
+    gaps, but planned as aggregations around one equi-join:
 
     1. rows are aggregated per (user, order number): row count, gap count,
        gap sum and sum of squares (exact decimals), max and min gap, and how
        many rows have a gap at or over the threshold.  Identical copies
        collapse map-side, before any shuffle;
-    2. one aggregation per user keeps only order numbers below the user's
-       highest one for the features and the highest one for the label.  The
-       highest order number comes from a window over the compact per-order
-       rows, which shares the user partitioning of step 2, so the plan has a
-       single shuffle on the user after step 1.
+    2. each user's highest order number is a second, partial aggregate over
+       those compact rows (one row per user);
+    3. the compact rows are joined to it on the user, and one conditional
+       aggregate per user keeps order numbers below the highest one for the
+       features and the highest one for the label.
+
+    A customer holding a large share of the rows shows up as a skewed join
+    partition, which adaptive execution splits (with
+    ``spark.sql.adaptive.forceOptimizeSkewedJoin``, as ``build_session``
+    sets); the aggregate after the split join is partial, so the split parts
+    are combined per user before the last, small shuffle.  A window
+    partitioned by user would instead hold such a customer in one task.
 
     Each copy of the last order yields one output row with its own label.
     """
@@ -105,8 +112,8 @@ def churn_dataset(orders: DataFrame, threshold_days: int = 30, min_gaps: int = 2
                       F.max(gap).alias("gmax"),
                       F.min(gap).alias("gmin"),
                       F.count_if(gap >= threshold_days).alias("churned")))
-    marked = per_order.withColumn(
-        "last", F.max("order_number").over(Window.partitionBy("user_id")))
+    last = per_order.groupBy("user_id").agg(F.max("order_number").alias("last"))
+    marked = per_order.join(last, "user_id")
     hist = F.col("order_number") < F.col("last")
     is_last = F.col("order_number") == F.col("last")
     per_user = (marked.groupBy("user_id")

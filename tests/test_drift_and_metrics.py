@@ -174,3 +174,27 @@ def test_promotion_history_moves_the_bar(spark, registry_df):
     assert got == [(1, None, "promoted"), (2, 0.7134, "rejected"), (3, 0.7134, "rejected"),
                    (4, 0.7134, "skipped"), (5, 0.7134, "skipped"), (6, 0.7134, "skipped"),
                    (7, 0.7134, "skipped")]
+
+
+def test_histogram_integrates_to_one_and_correlations_match_numpy(spark):
+    import numpy as np
+    from ordertide.operators import explore
+    rng = np.random.default_rng(11)
+    rows = [(i, int(rng.integers(2, 30)), float(round(rng.random() * 30, 2)), 1.0, 2.0, 3.0, int(rng.random() < 0.3))
+            for i in range(500)]
+    rows.append((999, 3, 7.0, 1.0, 2.0, 3.0, 1))
+    df = spark.createDataFrame(rows, "user_id long, n_gaps long, gap_mean double, gap_std double, "
+                                     "gap_max double, gap_min double, churn int")
+    hist = explore.class_histogram(df).collect()
+    for c in (0, 1):
+        bins = [r for r in hist if r.churn == c]
+        assert len(bins) == 40
+        assert sum(r.density * (r.bin_end - r.bin_start) for r in bins) == pytest.approx(1.0)
+    corr = {r.feature: r.correlation for r in explore.label_correlations(df).collect()}
+    y = np.array([r[6] for r in rows], dtype=float)
+    for i, f in enumerate(["n_gaps", "gap_mean"], start=1):
+        x = np.array([r[i] for r in rows], dtype=float)
+        assert corr[f] == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert corr["gap_std"] is None
+    ranks = [r.feature for r in explore.label_correlations(df).orderBy("rank").collect()]
+    assert ranks[-3:] == ["gap_max", "gap_min", "gap_std"]

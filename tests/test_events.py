@@ -141,3 +141,11 @@ def test_state_snapshots_give_the_same_state(spark, tmp_path, monkeypatch):
     state = order_stream.read_customer_state(spark, root).first()
     assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (4, 4, 22.0, 3)
     assert spark.read.parquet(order_stream.snapshot_path(root)).select("as_of").distinct().count() == 2
+
+
+def test_pretty_printed_and_padded_messages_are_valid(spark):
+    # Message values made up for this test.
+    pretty = json.dumps(dict(BASE), indent=2).encode()
+    padded = b"\n  " + json.dumps(dict(BASE, note="x" * 5000)).encode()
+    got = [r.reason for r in events.validate_order_events(_messages(spark, [pretty, padded])).orderBy("offset").collect()]
+    assert got == [None, None]

@@ -119,3 +119,13 @@ def test_csv_reads_doubled_quotes_and_fails_on_bad_rows(spark, tmp_path):
     (tmp_path / "products.csv").write_text("product_id,product_name,aisle_id,department_id\nx,a,1,1\n")
     with pytest.raises(Exception):
         load_raw_csv(spark, str(tmp_path))["products"].collect()
+
+
+def test_top_products_break_ties_by_name_then_aisle_nulls_first(spark):
+    stats = spark.createDataFrame(
+        [("b", "x", 5, 1.0), (None, "x", 5, 2.0), ("a", None, 5, 3.0), ("a", "y", 5, 4.0),
+         ("z", "z", 9, 5.0)] + [(f"p{i}", "q", 1, 0.0) for i in range(10)],
+        "product_name string, aisle string, purchases long, reorder_pct double")
+    got = [(r.rank, r.product_name, r.aisle) for r in mart.top_products(stats).collect()]
+    assert got[:5] == [(1, "z", "z"), (2, None, "x"), (3, "a", None), (4, "a", "y"), (5, "b", "x")]
+    assert len(got) == 10 and [r[0] for r in got] == list(range(1, 11))

@@ -31,15 +31,15 @@ from ordertide.session import checkpoint_root
 
 #: Classes of rare words, by ending; groups of frequent words, and words per group.
 ENDINGS = 32
-GROUPS = 32
-GROUP_WORDS = 32
-STATE = 16
+GROUPS = 16
+GROUP_WORDS = 64
+STATE = 12
 #: Steps that gradients reach back, and sequences that train side by side.
 WINDOW = 16
 LANES = 512
 #: Passes over disjoint parts of the training documents, each followed by averaging.
 ROUNDS = 4
-RATE = 0.01
+RATE = 0.02
 #: Words whose counts travel with the tasks, at most.
 TABLE_WORDS = 1 << 20
 #: Words that are scored together.
@@ -174,10 +174,14 @@ class GatedNetwork:
         group = np.where(rare, 0, target // GROUP_WORDS)
         chosen = np.where(rare, target - GROUPS * GROUP_WORDS + GROUPS, group)
         row = np.arange(len(target))
-        raw = np.exp(np.minimum(states @ p["classes"] + p["class_bias"], 60))
-        raw /= raw.sum(1, keepdims=True)
-        out = np.log(raw[row, chosen] + 1e-30)
+        raw = states @ p["classes"]
+        raw += p["class_bias"]
+        out = raw[row, chosen]
+        np.exp(raw, out=raw)
+        whole = raw @ np.ones(raw.shape[1], np.float32)
+        out -= np.log(whole)
         if learn is not None:
+            raw /= whole[:, None]
             raw[row, chosen] -= 1
             learn["classes"], learn["class_bias"] = states.T @ raw, raw.sum(0)
             learn["states"] = raw @ p["classes"].T
@@ -188,10 +192,13 @@ class GatedNetwork:
         for g in np.flatnonzero(np.diff(border)):
             at = order[border[g]:border[g + 1]]
             own, word, line = states[at], target[at] % GROUP_WORDS, np.arange(len(at))
-            raw = np.exp(np.minimum(own @ p["group"][g] + p["group_bias"][g], 60))
-            raw /= raw.sum(1, keepdims=True)
-            out[at] += np.log(raw[line, word] + 1e-30)
+            raw = own @ p["group"][g] + p["group_bias"][g]
+            inner = raw[line, word]
+            np.exp(raw, out=raw)
+            whole = raw @ np.ones(GROUP_WORDS, np.float32)
+            out[at] += inner - np.log(whole)
             if learn is not None:
+                raw /= whole[:, None]
                 raw[line, word] -= 1
                 learn["group"][g], learn["group_bias"][g] = own.T @ raw, raw.sum(0)
                 learn["states"][at] += raw @ p["group"][g].T
@@ -271,15 +278,19 @@ class GatedNetwork:
         target, text = np.ascontiguousarray(target.T), np.ascontiguousarray(text.T)
         state = np.zeros((len(lanes), STATE), np.float32)
         previous = np.full((1, len(lanes)), self.end)
+        held: list[tuple[np.ndarray, ...]] = []
         for t in range(0, steps, WINDOW):
             busy = int(np.searchsorted(-length, -t))  # lanes that are longer than t
             now = target[t:t + WINDOW, :busy]
             symbols = np.vstack([previous[:, :busy], now[:-1]])
             states = self.advance(symbols, symbols == self.end, state[:busy])
             live = (np.arange(t, t + len(now))[:, None] < length[:busy]).ravel()
-            chance = self.log_chance(states.reshape(-1, STATE)[live], now.ravel()[live])
-            total += np.bincount(text[t:t + WINDOW, :busy].ravel()[live], chance, minlength=len(size))
+            held.append((states.reshape(-1, STATE)[live], now.ravel()[live], text[t:t + WINDOW, :busy].ravel()[live]))
             state, previous = states[-1], now[-1:]
+            if t + WINDOW >= steps or sum(len(h[1]) for h in held) > 1 << 15:
+                states, now, owner = (np.concatenate(x) for x in zip(*held))
+                total += np.bincount(owner, self.log_chance(states, now), minlength=len(size))
+                held.clear()
         return total
 
 

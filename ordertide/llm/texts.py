@@ -8,6 +8,7 @@ those are single bytes, so byte positions are safe word borders in UTF-8.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,9 +65,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = end
 
 
-def powers(n: int) -> np.ndarray:
+@functools.lru_cache(4)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
+
+
+def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``n`` powers of the hash base: a substring shifts by its position's power."""
-    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, _BASE)))
+    return _powers(int(base), 1 << max(n - 1, 1).bit_length())[:n]
 
 
 def prefix_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,10 +81,7 @@ def prefix_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(n + 1, np.uint64)
     values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
     np.cumsum(values * powers(n + 1)[:n], out=sums[1:])
-    undo = np.full(n + 1, _INVERSE)
-    undo[0] = 1
-    np.cumprod(undo, out=undo)
-    return sums, undo
+    return sums, powers(n + 1, _INVERSE)
 
 
 def span_hash(sums: np.ndarray, undo: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -86,6 +89,10 @@ def span_hash(sums: np.ndarray, undo: np.ndarray, start: np.ndarray, end: np.nda
     return (sums[end] - sums[start]) * undo[start]
 
 
+#: Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+
+
 @dataclass
 class Words:
     """Words of a text column: byte spans, and where each document's words begin."""
@@ -96,7 +103,20 @@ class Words:
     first: np.ndarray  # n_documents + 1 word positions
 
     def hashes(self) -> np.ndarray:
-        return mix(span_hash(*prefix_hash(self.data), self.start, self.end))
+        """A 64-bit hash per word, taken eight bytes at a time."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight = np.ndarray(len(self.data) + 1, np.uint64, padded.data, strides=(1,))
+        left = self.end - self.start
+        out = (eight[self.start] & _FIRST_BYTES[np.minimum(left, 8)]) * _BASE
+        out ^= out >> np.uint64(32)
+        at = np.flatnonzero(left > 8)
+        done = 8
+        while len(at):
+            more = eight[self.start[at] + done] & _FIRST_BYTES[np.minimum(left[at] - done, 8)]
+            out[at] = mix(out[at] + more)
+            done += 8
+            at = at[left[at] > done]
+        return mix(out + left.astype(np.uint64))
 
     def document(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))

@@ -5,15 +5,17 @@ similarity of 0.8 or more.  The join is exact:
 
 1. Documents with equal sets become one node.
 2. Shingles get one global order, frequent ones last.  Linked documents share
-   one of the first fifth of their shingles in that order, so only those prefixes
-   are shuffled.  The documents that share a shingle form a group under the
-   smallest of them.
+   one of the first fifth of their shingles in that order, and k of them if the
+   prefixes are longer by k - 1, so only prefixes are shuffled.  The documents
+   that share a shingle form a group under the smallest of them.  As k shingles
+   must match, each document can leave the groups that rest on its fewest
+   matches: common passages bring unlike documents together in few shingles.
 3. Within a group, each document's prefix is lengthened as far as pays off: with
    a prefix longer by k - 1 shingles, a partner has to share k of them.  The
    lists to read grow, the candidates to verify become fewer; the estimate uses
    the list lengths of the group.  Candidates that are not connected yet are
    verified on their full sets.
-4. Large groups are split into blocks that each hold the group's first document.
+4. Large groups are split into blocks that each hold the group's head, one document.
    Only documents that are not connected to it within their block meet the
    other blocks.  So a huge group of close copies costs as much as it has rows.
 
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import connected_components
@@ -38,6 +40,9 @@ WIDTH = 5
 #: Similarity in percent, so that comparisons stay in whole numbers.
 PERCENT = 80
 
+#: Percent of a document's shingles by which its prefix is lengthened for all groups.
+EXTRA_PERCENT = 5
+
 SKETCH_BITS = 18
 #: Text bytes of one block of a group.
 BLOCK_BYTES = 8 << 20
@@ -64,6 +69,14 @@ def prefix_size(n: int | np.ndarray) -> int | np.ndarray:
     return n - -(-PERCENT * n // 100) + 1
 
 
+def extra_matches(n: int | Column) -> int | Column:
+    """Matches beyond the first that linked sets of at least ``n`` shingles share in their prefixes.
+
+    It grows with ``n``, so the smaller set of a pair decides.
+    """
+    return n * EXTRA_PERCENT // 100 if isinstance(n, int) else F.floor(n * EXTRA_PERCENT / 100)
+
+
 def _content(shingle_set: np.ndarray) -> np.uint64:
     """A hash of the set that does not depend on the shingles' order."""
     return mix((shingle_set & np.uint64((1 << 58) - 1)) + np.uint64(1)).sum()
@@ -188,7 +201,7 @@ def _link_groups(members: DataFrame, heat: np.ndarray) -> DataFrame:
     """Components within each (leader, block).
 
     Returns ``leader, doc_id, n_shingles, linked_to`` and ``settled``, which tells
-    whether a document is connected to the leader.
+    whether a document is connected to the group's head.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
@@ -219,13 +232,14 @@ def _links(texts: DataFrame, members: DataFrame, sizes: DataFrame, heat: np.ndar
     """Edges ``a, b`` that connect all linked documents of every group.
 
     ``texts`` has the groups' documents with their ``content``, ``members`` the
-    contents of each ``leader`` and ``sizes`` the number of shingles per content.
+    contents of each group, named by its ``leader``, with the ``head`` that every
+    block holds, and ``sizes`` the number of shingles per content.
     """
     blocks = (members.join(sizes, "content").groupBy("leader").agg(_blocks("n_shingles").alias("blocks")))
     placed = (texts.join(members.join(blocks, "leader"), "content")
-              .withColumn("leads", F.col("content") == F.col("leader"))
+              .withColumn("leads", F.col("content") == F.col("head"))
               .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    # The leader goes to every block of its group.
+    # The head goes to every block of its group.
     within = placed.withColumn("asks", F.lit(True)).withColumn("block", F.explode(
         F.when(F.col("leads"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))))
     found = _link_groups(within, heat).checkpoint()
@@ -263,7 +277,7 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
         for part in slices(batches):
             sets = [s for s in shingle_sets(part.column("text"), heat) if len(s)]
             if sets:
-                size = [prefix_size(len(s)) for s in sets]
+                size = [prefix_size(len(s)) + extra_matches(len(s)) for s in sets]
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate([s[:n] for s, n in zip(sets, size)]).view(np.int64),
                     "content": np.repeat(np.array([_content(s) for s in sets], np.uint64), size).view(np.int64)})
@@ -272,7 +286,18 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     posted = texts.mapInArrow(postings, "shingle long, content long")
     shared = (posted.groupBy("shingle").agg(F.min("content").alias("leader"), F.max("content").alias("last"))
               .where("leader < last").select("shingle", "leader"))
-    members = posted.join(shared, "shingle").select("leader", "content").distinct().checkpoint()
+    contents = signed.where("n_shingles > 0").groupBy("content").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))
+    matched = (posted.join(shared, "shingle").groupBy("leader", "content").agg(F.count(F.lit(1)).alias("rows"))
+               .join(contents, "content").withColumn("matches", F.col("rows") / F.col("copies")))
+    # Two documents can leave groups with half of the extra matches each and still meet.
+    fewest = Window.partitionBy("content").orderBy("matches", "leader").rowsBetween(Window.unboundedPreceding, 0)
+    spare = F.floor(extra_matches(F.ceil(F.col("n_shingles") * PERCENT / 100)) / 2)
+    stays = (matched.withColumn("left_out", F.sum("matches").over(fewest)).where(F.col("left_out") > spare)
+             .select("leader", "content").checkpoint())
+    heads = (stays.groupBy("leader").agg(F.min("content").alias("head"), F.max("content").alias("last"))
+             .where("head < last").select("leader", "head"))
+    members = stays.join(heads, "leader").select("leader", "content", "head").checkpoint()
     ids = (nodes.join(members.select("content").distinct(), "content", "left_semi")
            .select(F.col("node").alias("doc_id"), "content").checkpoint())
     wanted = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")

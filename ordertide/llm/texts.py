@@ -8,7 +8,6 @@ those are single bytes, so byte positions are safe word borders in UTF-8.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,14 +64,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = end
 
 
-@functools.lru_cache(4)
-def _powers(base: int, size: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
-
-
 def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``n`` powers of the hash base: a substring shifts by its position's power."""
-    return _powers(int(base), 1 << max(n - 1, 1).bit_length())[:n]
+    out = np.full(n, base)
+    out[:1] = 1
+    return np.cumprod(out, out=out)
 
 
 def prefix_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

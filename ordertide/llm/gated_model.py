@@ -240,7 +240,7 @@ class GatedNetwork:
         The stream is cut into lanes that advance together; the state runs on
         from window to window within a lane.
         """
-        lanes = int(np.clip(len(stream) // (4 * WINDOW), 1, LANES))
+        lanes = int(np.clip(len(stream) // (16 * WINDOW), 1, LANES))  # short streams still make many steps
         steps = -(-len(stream) // lanes)
         target = np.resize(stream, lanes * steps).reshape(lanes, steps).T
         symbols = np.vstack([np.full(lanes, self.end), target[:-1]])

@@ -101,8 +101,8 @@ def fit_severity(feature: np.ndarray, document: np.ndarray, grade: np.ndarray) -
         for k in range(len(thresholds)):
             density = upto[:, k + 1] * (1 - upto[:, k + 1])
             pull = np.where(y == k, density / chance, 0) - np.where(y == k + 1, density / chance, 0)
-            thresholds[k] += pull.mean() / max(density.mean(), 1e-9)
-        thresholds = np.maximum.accumulate(thresholds)
+            thresholds[k] += np.clip(pull.mean() / max(density.mean(), 0.02), -0.5, 0.5)
+            thresholds[k] = max(thresholds[k], thresholds[k - 1] + 0.01 if k else -np.inf)
     weights[kept] = w
     return SeverityModel(grades, thresholds, weights)
 

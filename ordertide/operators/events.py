@@ -137,7 +137,7 @@ def validate_order_events(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("reason"), rejection_reason(uid, num, gap)).alias("reason"),
         F.try_variant_get(uid, "$", "bigint").alias("user_id"),
         F.try_variant_get(num, "$", "int").alias("order_number"),
-        F.try_variant_get(gap, "$", "double").cast(GAP_TYPE).alias("gap"))
+        F.try_variant_get(gap, "$", "double").try_cast(GAP_TYPE).alias("gap"))
     return fields.select(*keep, F.inline(F.array(checked)))
 
 

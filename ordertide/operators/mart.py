@@ -82,16 +82,21 @@ def fact_with_product(fact: DataFrame, products: DataFrame) -> DataFrame:
                     "product_name", "aisle", "department"))
 
 
-def product_reorder_stats(fact_products: DataFrame) -> DataFrame:
+def product_reorder_stats(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases and reorder rate per (product name, aisle).
 
+    Lines are summed per product before the names are joined, so the join sees
+    one row per product and a best seller's lines never meet in one task.
+
     Names are grouped exactly, so different products sharing a name and an
     aisle merge.  The rate is ``100 * reordered lines / lines``, computed as a
     decimal and rounded half away from zero to one place.
     """
-    return (fact_products.groupBy("product_name", "aisle")
-            .agg(F.count(F.lit(1)).alias("purchases"),
-                 F.sum("reordered").alias("_reordered"))
+    per_product = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"),
+                                                 F.sum("reordered").alias("_reorders"))
+    return (per_product.join(products.select("product_id", "product_name", "aisle"), "product_id")
+            .groupBy("product_name", "aisle")
+            .agg(F.sum("_lines").alias("purchases"), F.sum("_reorders").alias("_reordered"))
             .select("product_name", "aisle", "purchases",
                     round_half_up(F.try_divide(
                         (F.col("_reordered") * 100).cast("decimal(38,0)"),

@@ -25,7 +25,10 @@ def recorded_auc(metrics: Column) -> Column:
     JSON object, or no key qualifies.  Parsing to ``map<string, variant>``
     keeps the written key order and each value's JSON type.
     """
-    entries = F.map_entries(F.from_json(metrics, "map<string,variant>"))
+    fields = F.from_json(metrics, "map<string,variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The parser stops behind the object; in brackets, text that follows it is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), metrics, F.lit("]"))).isNotNull()
+    entries = F.map_entries(F.when(whole, fields))
 
     def qualifies(e):
         kind = F.schema_of_variant(e["value"])

@@ -19,13 +19,18 @@ UNREADABLE_BODY = "unreadable_body"
 OFFER_PAUSE, NO_ACTION = "offer_pause", "none"
 
 
+# A cast alone would also accept type suffixes and hexadecimal numbers.
+_DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _numeric_value(node: Column) -> Column:
     """A JSON node as a finite double when it is a number or numeric text, else NULL."""
     kind = F.schema_of_variant(node)
     is_number = (kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
                  | kind.startswith("DECIMAL"))
+    text = F.trim(F.try_variant_get(node, "$", "string"))
     value = (F.when(is_number, F.try_variant_get(node, "$", "double"))
-             .when(kind == "STRING", F.trim(F.try_variant_get(node, "$", "string")).try_cast("double")))
+             .when(kind == "STRING", F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
@@ -38,17 +43,22 @@ def check_scoring_input(requests: DataFrame, body: str = "body") -> DataFrame:
     not numeric; ``n_gaps`` must also be whole.  No range checks apply.  The
     features are filled only on valid rows.
 
-    The body is parsed once into a VARIANT column; the verdict and the typed
+    The body is parsed once, in brackets, so that text behind the object makes
+    it unreadable; only the five fields are read, so others may repeat.  The verdict and the typed
     features come out of a one-element ``inline`` generator, so a later
     filter on ``valid`` stays above it rather than being pushed down with
     the whole parse inlined into it.
     """
     cols = requests.columns
-    parsed = requests.withColumn("_v", F.try_parse_json(F.col(body)))
-    is_object = F.coalesce(F.col("_v").isNotNull() & F.col(body).rlike(r"^\s*\{"), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")),
+                         f"array<struct<{', '.join(f'{f}: variant' for f in FEATURES)}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = requests.withColumn("_v", listed)
+    is_object = F.coalesce((F.size("_v") == 1) & F.get("_v", F.lit(0)).isNotNull()
+                           & F.col(body).rlike(r"^\s*\{"), F.lit(False))
     # Typed values in a projection, where repeated subexpressions are computed once.
     parsed = parsed.select(*cols, is_object.alias("_object"), *[
-        _numeric_value(F.try_variant_get(F.col("_v"), f"$.{f}", "variant")).alias(f"_{f}")
+        _numeric_value(F.get("_v", F.lit(0))[f]).alias(f"_{f}")
         for f in FEATURES])
     reason = F.when(~F.col("_object"), F.lit(UNREADABLE_BODY))
     for f in FEATURES:

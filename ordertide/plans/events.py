@@ -141,9 +141,9 @@ def live_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_segments_at(spark: SparkSession, root: str) -> DataFrame:
     """Gate the stream state below ``root``; on success replace the segment snapshot.
 
-    The summary is computed before the previous snapshot is replaced, so
-    readers never see an empty snapshot; on a failed gate the previous
-    snapshot stays and ``QualityError`` is raised.
+    The new snapshot becomes visible once it is written whole; if the gate or
+    the write fails, the previous snapshot stays.  A failed gate raises
+    ``QualityError``.
     """
     state = stream.read_customer_state(spark, root)
     gate = quality.state_quality_gate(state, stream.read_dead_letters(spark, root)).first()

@@ -26,7 +26,7 @@ from ordertide.sources.tables import read_table, table_path
 class TrainingSettings:
     num_trees: int = 200
     seed: int = 42
-    max_depth: int = 10
+    max_depth: int = 12
     test_share: float = 0.25
     neighbours: int = 5
 
@@ -230,7 +230,7 @@ def retrain_and_promote_at(spark: SparkSession, dataset: DataFrame, registry_df:
         forest.save_model(spark, model, f"{root}/models/churn", FEATURES, record)
         import json
         entry = (next_version(registry_df)
-                 .select("version_id", F.lit(now.replace(tzinfo=None)).alias("saved_at"),
+                 .select("version_id", F.lit(now).alias("saved_at"),
                          F.lit(source).alias("source"), F.lit(json.dumps(record)).alias("metrics")))
         entry.write.mode("append").parquet(f"{root}/models/registry")
     champ = decision["auc_champion"]

@@ -80,12 +80,12 @@ def fact_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_reorder_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and reorder rate per (product name, aisle)."""
-    return mart.product_reorder_stats(_fact_products(spark, data_dir))
+    return mart.product_reorder_stats(_fact(spark, data_dir), _dim_product(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling (product name, aisle) rows."""
-    return mart.top_products(mart.product_reorder_stats(_fact_products(spark, data_dir)))
+    return mart.top_products(product_reorder_stats(spark, data_dir))
 
 
 def orders_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ letters, ``models`` for fitted models and their registry.
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,21 +18,22 @@ def table_location(root: str, layer: str, name: str) -> str:
 
 
 def refresh_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace a table whole; a rerun on the same input writes the same table."""
-    path = table_location(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Replace a table whole: write it as a new version, which readers then find.
 
-
-def append_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Append rows to a log table."""
-    path = table_location(root, layer, name)
-    df.write.mode("append").parquet(path)
+    Earlier versions stay, so a failed write leaves the table as it was and a
+    running reader keeps its files.  Remove versions that are no longer needed
+    by the retention rules of the storage.
+    """
+    path = f"{table_location(root, layer, name)}/version={time.time_ns():020d}"
+    df.write.parquet(path)
     return path
 
 
 def read_stored(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(root, layer, name))
+    """The latest complete version of a table."""
+    path = table_location(root, layer, name)
+    versions = {re.search(r"/version=(\d+)/", f)[1] for f in spark.read.parquet(path).inputFiles()}
+    return spark.read.parquet(f"{path}/version={max(versions)}")
 
 
 def load_raw_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
@@ -47,9 +51,3 @@ def load_raw_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.schema(SCHEMAS[name])
             .csv(f"{csv_dir.rstrip('/')}/{file}", header=True, escape='"', mode="FAILFAST")
             for name, file in files.items()}
-
-
-def read_features(spark: SparkSession, root: str, cols: list[str],
-                  table: str = "churn_dataset") -> DataFrame:
-    """Chosen columns of the stored churn dataset; Parquet reads only those columns."""
-    return read_stored(spark, root, "ml", table).select(*cols)

@@ -96,8 +96,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table from ``data_dir`` with its declared schema.
+
+    A declared column that the files lack is an error; Spark alone would read
+    it as NULL in every row.
+    """
+    path = table_path(data_dir, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

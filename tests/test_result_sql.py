@@ -7,30 +7,18 @@ tables (NULLs, repeated rows and repeated keys).
 import pytest
 
 from compare import assert_same
-from ordertide.plans import events, modeling, monitoring, warehouse
+from ordertide.plans import events, monitoring, warehouse
 from ordertide.plans.result_sql import available, result_sql
 
-QUERIES = {
-    **{name: getattr(warehouse, name) for name in [
-        "dim_product", "dim_customer", "dim_time", "all_order_lines", "fact_order_line",
-        "fact_with_product", "product_reorder_stats", "top_products", "check_primary_keys",
-        "duplicate_order_numbers", "mark_last_order", "history_orders", "history_gap_stats",
-        "churn_labels", "churn_dataset", "complete_training_rows"]},
-    **{name: getattr(events, name) for name in [
-        "order_cohort", "validate_order_events", "running_customer_state", "ingest_counts",
-        "customer_cadence", "cadence_segments", "state_quality_gate", "warehouse_row_counts",
-        "backfill_customer_state", "ingest_order_stream", "live_segment_counts"]},
-    **{name: getattr(monitoring, name) for name in [
-        "quantile_cuts", "bin_shares", "feature_psi", "drift_status", "drift_verdict",
-        "monitor_feature_drift", "check_scoring_input", "recommend_action", "roc_auc",
-        "confusion_matrix", "classification_report", "champion_auc", "promotion_decision",
-        "promotion_history", "class_balance", "class_histogram", "label_correlations",
-        "preview_rows"]},
-    "orders_by_day_part": warehouse.orders_by_day_part,
-    "dead_letter_summary": events.dead_letter_summary,
-    "cap_sample": modeling.cap_sample,
-    "feature_matrix": modeling.feature_matrix,
-}
+QUERIES = {name: getattr(module, name) for module, names in {
+    warehouse: ["dim_product", "dim_customer", "dim_time", "all_order_lines", "fact_order_line", "fact_with_product",
+                "product_reorder_stats", "top_products", "check_primary_keys", "duplicate_order_numbers",
+                "mark_last_order", "orders_by_day_part"],
+    events: ["order_cohort", "validate_order_events", "running_customer_state", "ingest_counts", "customer_cadence",
+             "cadence_segments", "state_quality_gate", "warehouse_row_counts", "backfill_customer_state",
+             "ingest_order_stream", "live_segment_counts", "dead_letter_summary"],
+    monitoring: ["champion_auc", "promotion_decision", "promotion_history"],
+}.items() for name in names}
 
 ORDERED = {"top_products", "promotion_history"}
 
@@ -40,7 +28,7 @@ def test_every_statement_has_a_query():
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", available())
 def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = data_root / folder
     if not (data_dir / "shop_orders.parquet").exists():

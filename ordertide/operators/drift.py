@@ -121,6 +121,24 @@ def feature_psi(shares: DataFrame, cuts: DataFrame) -> DataFrame:
                     .otherwise(F.coalesce("psi", F.lit(0.0))).alias("psi"), "n_edges"))
 
 
+def feature_psi_by(baseline: DataFrame, current: DataFrame, cuts: DataFrame, group: str) -> DataFrame:
+    """PSI of each ``group`` of current rows: ``group, feature, rows, psi``.
+
+    Edges and baseline shares come from the whole baseline, so one group's
+    result does not depend on the others.  A group and feature make one row.
+    """
+    inner = F.broadcast(_inner_edges(cuts))
+    expected = bin_shares(baseline, baseline, cuts).select("feature", "bin", "baseline_share")
+    totals = current.groupBy(group, "feature").agg(F.count(F.lit(1)).alias("rows"))
+    binned = (current.join(inner, "feature")
+              .withColumn("bin", F.size(F.filter("inner", lambda c: c <= F.col("value"))))
+              .groupBy(group, "feature", "bin").agg(F.count(F.lit(1)).alias("n")))
+    share = F.greatest(F.coalesce("n", F.lit(0)) / F.col("rows"), F.lit(SHARE_FLOOR))
+    term = (share - F.col("baseline_share")) * F.log(share / F.col("baseline_share"))
+    return (totals.join(expected, "feature", "left").join(binned, [group, "feature", "bin"], "left")
+            .groupBy(group, "feature").agg(F.max("rows").alias("rows"), F.coalesce(F.sum(term), F.lit(0.0)).alias("psi")))
+
+
 def drift_status(psi: DataFrame, moderate: float = MODERATE, strong: float = STRONG) -> DataFrame:
     """Label each feature from its unrounded PSI: above ``strong``, above ``moderate``, else stable."""
     p = F.col("psi")

@@ -12,7 +12,10 @@ Every function here works the same on a batch and on a streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.columns import exact_mean, round_half_up
@@ -168,6 +171,16 @@ def running_customer_state(valid: DataFrame, gap: str = "gap") -> DataFrame:
                  F.count(g).alias("gap_count")))
 
 
+def state_and_rejections(validated: DataFrame) -> DataFrame:
+    """One row per customer and one for all rejected messages, from a single pass.
+
+    Columns ``accepted``, ``user_id``, ``messages`` and ``gap_sum``.
+    """
+    accepted = F.col("reason").isNull()
+    return (validated.groupBy(accepted.alias("accepted"), F.when(accepted, F.col("user_id")).alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.when(accepted, F.col("gap"))).alias("gap_sum")))
+
+
 def backfill_events(orders: DataFrame) -> DataFrame:
     """Order history rows as valid events, under the stream's validation rules.
 
@@ -180,6 +193,55 @@ def backfill_events(orders: DataFrame) -> DataFrame:
             .select("user_id", "order_number", gap.alias("gap")))
 
 
+def state_differences(streamed: DataFrame, history: DataFrame) -> DataFrame:
+    """Customers whose two states differ in any value, or whom only one side has.
+
+    Each value appears once per side, prefixed ``streamed_`` and ``history_``; a
+    side that lacks the customer has NULL in all of them.
+    """
+    values = ["order_count", "last_order_number", "gap_sum", "gap_count"]
+
+    def side(state: DataFrame, name: str) -> DataFrame:
+        return state.select("user_id", *[F.col(v).alias(f"{name}_{v}") for v in values])
+
+    same = reduce(and_, [F.col(f"streamed_{v}").eqNullSafe(F.col(f"history_{v}")) for v in values])
+    return (side(streamed, "streamed").join(side(history, "history"), "user_id", "full").where(~same)
+            .select("user_id", *[f"{name}_{v}" for v in values for name in ("streamed", "history")]))
+
+
+def segment_transitions(valid: DataFrame, block: int = 65536) -> DataFrame:
+    """Distinct customers who moved between two cadence segments, per day.
+
+    ``valid`` holds valid events with ``user_id, offset, partition, timestamp,
+    gap``.  A customer's events apply by offset, then partition; a move is an
+    event that changes the segment they had before it.
+
+    Running totals are taken in two steps, so that a customer with very many events
+    is spread over tasks: totals of each block of offsets, added up over the
+    earlier blocks, then running totals within a block.
+    """
+    gaps = (valid.where(F.col("gap").isNotNull())
+            .select("user_id", "offset", "partition", "timestamp", "gap",
+                    F.floor(F.col("offset") / block).alias("block")))
+    earlier = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (gaps.groupBy("user_id", "block").agg(F.sum("gap").alias("s"), F.count(F.lit(1)).alias("n"))
+              .select("user_id", "block", F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("sum_before"),
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("count_before")))
+    so_far = (Window.partitionBy("user_id", "block").orderBy("offset", "partition", "timestamp", "gap")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = (gaps.join(before, ["user_id", "block"])
+               .select("user_id", "timestamp", "gap",
+                       (F.col("sum_before") + F.sum("gap").over(so_far)).alias("gap_sum"),
+                       (F.col("count_before") + F.count(F.lit(1)).over(so_far)).alias("gap_count")))
+    previous = segment_of(F.col("gap_sum") - F.col("gap"), F.col("gap_count") - 1)
+    return (running.where(F.col("gap_count") > 1)
+            .select("user_id", F.to_date("timestamp").alias("day"), previous.alias("from_segment"),
+                    segment_of(F.col("gap_sum"), F.col("gap_count")).alias("to_segment"))
+            .where(F.col("from_segment") != F.col("to_segment"))
+            .groupBy("day", "from_segment", "to_segment")
+            .agg(F.count_distinct("user_id").alias("customers")))
+
+
 def ingest_counts(validated: DataFrame) -> DataFrame:
     """Totals of accepted and rejected messages."""
     return validated.agg(F.count_if(F.col("reason").isNull()).alias("accepted"),

@@ -65,6 +65,15 @@ def history_gap_stats(history: DataFrame) -> DataFrame:
                     "gap_max", "gap_min"))
 
 
+def customer_features(orders: DataFrame, min_gaps: int = 2) -> DataFrame:
+    """The five features over all of a customer's orders, the latest included.
+
+    For scoring customers as they are now; training features leave the last order out.
+    """
+    return (history_gap_stats(orders.where(F.col("user_id").isNotNull() & F.col(_GAP).isNotNull()))
+            .where(F.col("n_gaps") >= min_gaps))
+
+
 def churn_labels(marked: DataFrame, threshold_days: int = 30) -> DataFrame:
     """One row per last-order row: its gap and ``churn = gap >= threshold``.
 

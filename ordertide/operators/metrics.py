@@ -1,6 +1,6 @@
-"""Classifier evaluation: ROC AUC, confusion matrix, classification report.
+"""Classifier evaluation: ROC AUC, thresholds, confusion matrix, classification report.
 
-All three take any scored table (a score or probability column and a 0/1
+All take any scored table (a score or probability column and a 0/1
 label).  A row is predicted positive when its score is strictly above the
 threshold, so a score of exactly 0.5 predicts the negative class.
 """
@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-            buckets: int = 1024) -> DataFrame:
-    """Area under the ROC curve by the rank-sum rule; tied scores count half.
+def score_ranks(scored: DataFrame, score: str = "score", label: str = "label",
+                buckets: int = 1024) -> DataFrame:
+    """One row per distinct score: its positives and negatives, and those scored lower.
 
-    ``auc = sum over positives of (negatives scored lower + half the negatives
-    scored equal) / (n_pos * n_neg)``, NULL when a class is empty.
+    Columns ``s``, ``pos``, ``neg``, ``pos_below``, ``neg_below``.  Rows without
+    a score or label are left out.
 
     Distributed ranking without a global sort: rows are first reduced to one
     row per distinct score with its positive and negative counts.  The
     distinct scores are cut into at most ``buckets`` ranges by approximate
-    quantiles; the negatives below each range come from running totals over
+    quantiles; the rows below each range come from running totals over
     that small table of range counts, and inside a range a window ordered by
-    score adds the negatives below each score.  Each task ranks one range,
+    score adds the rows below each score.  Each task ranks one range,
     so no task sees all scores.
     """
     s, y = F.col(score), F.col(label)
@@ -38,14 +38,28 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
               .select("s", "pos", "neg",
                       F.size(F.filter(F.coalesce("b", F.array().cast("array<double>")),
                                       lambda c: c < F.col("s"))).alias("r")))
-    range_neg = ranged.groupBy("r").agg(F.sum("neg").alias("range_neg"))
-    below_range = range_neg.select(
-        "r", (F.sum("range_neg").over(Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("neg_before_range"))
+    lower_ranges = Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per range, so the table is broadcast.
+    below_range = (ranged.groupBy("r").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+                   .select("r", F.sum("p").over(lower_ranges).alias("pos_before"),
+                           F.sum("n").over(lower_ranges).alias("neg_before")))
     in_range = Window.partitionBy("r").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (ranged.join(F.broadcast(below_range), "r")
-              .withColumn("neg_below", F.coalesce(F.col("neg_before_range"), F.lit(0))
-                          + F.coalesce(F.sum("neg").over(in_range), F.lit(0))))
+
+    def below(cls: str):
+        return (F.coalesce(F.col(f"{cls}_before"), F.lit(0))
+                + F.coalesce(F.sum(cls).over(in_range), F.lit(0))).alias(f"{cls}_below")
+
+    return ranged.join(F.broadcast(below_range), "r").select("s", "pos", "neg", below("pos"), below("neg"))
+
+
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
+            buckets: int = 1024) -> DataFrame:
+    """Area under the ROC curve by the rank-sum rule; tied scores count half.
+
+    ``auc = sum over positives of (negatives scored lower + half the negatives
+    scored equal) / (n_pos * n_neg)``, NULL when a class is empty.
+    """
+    ranked = score_ranks(scored, score, label, buckets)
     wins = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
     totals = ranked.agg(F.sum(wins).alias("w"), F.sum("pos").alias("n_pos"),
                         F.sum("neg").alias("n_neg"))
@@ -55,6 +69,25 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
         F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"))
 
 
+def threshold_tradeoff(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Rows flagged, positives caught, precision and recall at every distinct score as threshold.
+
+    A row is flagged when its score is at or above the threshold.  Recall is NULL
+    when there are no positives.
+    """
+    labelled = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    # One row of totals, read as a scalar subquery.
+    totals = labelled.agg(F.struct(F.count_if(F.col(label) == 1).alias("pos"),
+                                   F.count_if(F.col(label) == 0).alias("neg"))).scalar()
+    ranked = score_ranks(scored, score, label).withColumn("total", totals)
+    return (ranked.select(F.col("s").alias("threshold"), F.col("total.pos").alias("churned"),
+                          (F.col("total.pos") - F.col("pos_below")).alias("caught"),
+                          (F.col("total.neg") - F.col("neg_below")).alias("others"))
+            .select("threshold", (F.col("caught") + F.col("others")).alias("flagged"), "caught",
+                    (F.col("caught") / (F.col("caught") + F.col("others"))).alias("precision"),
+                    F.try_divide("caught", "churned").alias("recall")))
+
+
 def confusion_matrix(scored: DataFrame, score: str = "score", label: str = "label",
                      threshold: float = 0.5) -> DataFrame:
     """Four rows of (actual, predicted, count), zero-filled."""

@@ -71,6 +71,26 @@ def take_lowest(df: DataFrame, quotas: DataFrame, group: list[str], seed: int,
     return out if copy_index else out.drop("_copy")
 
 
+def number_rows(df: DataFrame, seed: int = 42, position: str = "position") -> DataFrame:
+    """Number all rows 0, 1, ... in a random order that the seed and the rows decide.
+
+    Rows are ordered within ranges of their draw only, each range starting where
+    the lower ones end, so no task orders the whole table.
+    """
+    cols = df.columns
+    distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_key", _row_key(cols))
+                .withColumn("_u", seeded_uniform(seed, F.col("_key")))
+                .withColumn("_r", F.floor(F.col("_u") * RANGES).cast("int")))
+    lower = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    # At most RANGES rows, so the table is broadcast.
+    starts = (distinct.groupBy("_r").agg(F.sum("_m").alias("_n"))
+              .select("_r", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_start")))
+    within = Window.partitionBy("_r").orderBy("_u", "_key").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_start") + F.coalesce(F.sum("_m").over(within), F.lit(0))
+    return (distinct.join(F.broadcast(starts), "_r").withColumn("_first", first)
+            .select(*cols, F.explode(F.sequence("_first", F.col("_first") + F.col("_m") - 1)).alias(position)))
+
+
 def cap_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """All rows if there are at most ``n``, else exactly ``n`` drawn without replacement."""
     quotas = df.agg(F.least(F.count(F.lit(1)), F.lit(n)).alias("quota")).withColumn("_g", F.lit(0))

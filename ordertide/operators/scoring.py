@@ -104,3 +104,18 @@ def score_rows(model, df: DataFrame, keep: list[str]) -> DataFrame:
     """Score rows with the model: ``keep`` columns, probability, flag and action."""
     scored = churn_probability(model, df).select(*keep, "churn_probability")
     return recommend_action(scored)
+
+
+def request_latency(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Seconds from receipt to scoring per batch: requests, mean and highest.
+
+    A request counts once per batch, at its earliest scoring there; log rows of
+    unknown requests are left out.
+    """
+    scored = log.groupBy("batch_id", "request_id").agg(F.min("scored_at").alias("scored_at"))
+    received = requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    waited = F.unix_micros("scored_at") - F.unix_micros("received_at")
+    return (scored.join(received, "request_id")
+            .groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("requests"), (F.avg(waited) / 1e6).alias("mean_seconds"),
+                 (F.max(waited) / 1e6).alias("max_seconds")))

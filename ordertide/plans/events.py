@@ -3,6 +3,9 @@
 Batch reports read the exported topic (``order_messages.parquet``) as a
 table; the ingestion jobs read the same export as a stream, so batch and
 stream results can be compared row for row.
+
+Jobs that write take a ``root``: called again with the same one, they go on from
+there or replace what they wrote.  Without it each call gets a fresh folder.
 """
 
 from __future__ import annotations
@@ -90,9 +93,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate over the customer state and dead letters."""
-    validated = _validated(spark, data_dir)
-    return quality.state_quality_gate(
-        ev.running_customer_state(ev.accepted_events(validated)), ev.dead_letters(validated))
+    return quality.topic_quality_gate(ev.state_and_rejections(_validated(spark, data_dir)))
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,41 +101,40 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "shop_orders")
     lines = mart.all_order_lines(read_table(spark, data_dir, "order_lines_prior"),
                                  read_table(spark, data_dir, "order_lines_train"))
-    validated = _validated(spark, data_dir)
-    # One aggregate over a tagged union: a count per source without joining single-row frames.
-    tagged = (mart.fact_order_line(lines, orders).select(F.lit("fact").alias("_t"))
-              .unionByName(ev.running_customer_state(ev.accepted_events(validated))
-                           .select(F.lit("state").alias("_t")))
-              .unionByName(ev.dead_letters(validated).select(F.lit("dead").alias("_t"))))
-    return tagged.agg(F.count_if(F.col("_t") == "fact").alias("fact_rows"),
-                      F.count_if(F.col("_t") == "state").alias("tracked_users"),
-                      F.count_if(F.col("_t") == "dead").alias("dead_letters"))
-
-
-def backfill_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    names = ["fact_rows", "tracked_users", "dead_letters"]
+    # One sum over a union: a count per source without joining single-row frames.
+    facts = mart.fact_order_line(lines, orders).select(one, none, none).toDF(*names)
+    topic = ev.state_and_rejections(_validated(spark, data_dir)).select(
+        none, F.when(F.col("accepted"), one).otherwise(none),
+        F.when(F.col("accepted"), none).otherwise(F.col("messages"))).toDF(*names)
+    return facts.unionByName(topic).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+
+
+def backfill_customer_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Customer state rebuilt from the order history, published like the stream's.
 
-    The result is written as one state batch (``batch_id=0``) of a fresh
-    state folder, with an update time, exactly as the stream writes it, and
-    read back through the same reader.
+    The result is written as one state batch (``batch_id=0``), with an update
+    time, exactly as the stream writes it, and read back through the same
+    reader.  ``root`` must not be the folder of a running ingestion.
     """
-    root = run_folder(spark, "backfill")
+    root = root or run_folder(spark, "backfill")
     state = ev.running_customer_state(ev.backfill_events(read_table(spark, data_dir, "shop_orders")))
     (state.withColumn("updated_at", F.current_timestamp())
      .write.mode("overwrite").parquet(f"{stream.state_path(root)}/batch_id=0"))
     return stream.read_customer_state(spark, root).select(*stream.STATE_COLUMNS)
 
 
-def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the exported topic into customer state and dead letters; return the state."""
-    root = run_folder(spark, "ingest")
+    root = root or run_folder(spark, "ingest")
     return stream.ingest_orders(spark, topic_source(data_dir), root)
 
 
-def live_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_segment_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the topic and return the segment counts kept current by each batch."""
-    root = run_folder(spark, "live-segments")
-    stream.ingest_orders(spark, topic_source(data_dir), root)
+    root = root or run_folder(spark, "live-segments")
+    stream.ingest_orders(spark, topic_source(data_dir), root, segment_counts=True)
     return stream.read_segment_counts(spark, root)
 
 
@@ -156,16 +156,31 @@ def refresh_segments_at(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def refresh_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the topic, then gate the state and replace the segment snapshot."""
-    root = run_folder(spark, "segments")
+    root = root or run_folder(spark, "segments")
     stream.ingest_orders(spark, topic_source(data_dir), root)
     return refresh_segments_at(spark, root)
 
 
-def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_order_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the order history as keyed messages to a file topic; return what was written."""
-    root = run_folder(spark, "publish")
+    root = root or run_folder(spark, "publish")
     sink = stream.StreamSource("parquet", f"{root}/topic/orders")
     stream.publish_order_events(read_table(spark, data_dir, "shop_orders"), sink)
     return spark.read.parquet(sink.path)
+
+
+def reconcile_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose streamed state disagrees with the order history.
+
+    Lost, rejected or repeated messages show up here before segments build on them.
+    """
+    history = ev.running_customer_state(ev.backfill_events(read_table(spark, data_dir, "shop_orders")))
+    return ev.state_differences(_state(spark, data_dir), history)
+
+
+def segment_transitions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Customers moving between cadence segments per day, from the topic read as a stream."""
+    root = root or run_folder(spark, "transitions")
+    return ev.segment_transitions(stream.log_valid_events(spark, topic_source(data_dir), root))

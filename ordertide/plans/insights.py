@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.columns import day_part, round_half_up
-from ordertide.operators import drift, mart, scoring
+from ordertide.operators import baskets, drift, mart, scoring
 from ordertide.operators.features import FEATURES, churn_dataset
 from ordertide.sources.tables import read_table
 
@@ -105,3 +105,14 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
              for column, target in (("order_id", "shop_orders"), ("product_id", "products"))]
     return reduce(DataFrame.unionByName, [*lines, check("products", "aisle_id", "aisles"),
                                           check("products", "department_id", "departments")])
+
+
+def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that most often share each product's baskets, for bundles and boxes."""
+    orders, products = _tables(spark, data_dir, "shop_orders", "products")
+    return baskets.product_companions(baskets.distinct_baskets(_lines(spark, data_dir), orders, products))
+
+
+def score_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that requests waited for the streamed scorer, per batch."""
+    return scoring.request_latency(*_tables(spark, data_dir, "score_log", "score_requests"))

@@ -11,14 +11,15 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators import metrics, registry, sampling, scoring
 from ordertide.operators import model as forest
-from ordertide.operators.features import FEATURES, LABEL, churn_dataset, complete_training_rows
+from ordertide.operators.features import FEATURES, LABEL, churn_dataset, complete_training_rows, customer_features
 from ordertide.operators.smote import smote_oversample as smote
 from ordertide.session import checkpoint_root, run_folder
+from ordertide.sources.store import read_if_written
 from ordertide.sources.tables import read_table, table_path
 
 
@@ -97,7 +98,8 @@ def train_and_evaluate(dataset: DataFrame, settings: TrainingSettings,
     return final, result
 
 
-_SAVED: dict[tuple[str, int], str] = {}
+# Where this process saved a model, by application and input folder.
+_SAVED: dict[tuple[str, str], str] = {}
 
 
 def train_churn_model_at(spark: SparkSession, dataset: DataFrame, model_path: str,
@@ -115,17 +117,17 @@ def train_churn_model_at(spark: SparkSession, dataset: DataFrame, model_path: st
         "auc double, recall double, baseline_recall double, n_train bigint, n_test bigint")
 
 
-def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_churn_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train the churn model on the order history in ``data_dir`` and save it."""
-    path = f"{run_folder(spark, 'model')}/models/churn"
+    path = f"{root or run_folder(spark, 'model')}/models/churn"
     out = train_churn_model_at(spark, _dataset(spark, data_dir), path)
-    _SAVED[(data_dir, id(spark))] = path
+    _SAVED[(spark.sparkContext.applicationId, data_dir)] = path
     return out
 
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """The model trained on ``data_dir`` in this session, training it if needed."""
-    key = (data_dir, id(spark))
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _SAVED:
         train_churn_model(spark, data_dir)
     return _SAVED[key]
@@ -183,6 +185,56 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_dataset(spark, _dataset(spark, data_dir), saved_model_path(spark, data_dir))
 
 
+def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored on their history up to now, with the retention action.
+
+    Unlike ``score_customers``, the features include the latest order, so offers
+    reach those about to lapse.
+    """
+    model, order, _ = forest.load_model(spark, saved_model_path(spark, data_dir))
+    rows = customer_features(read_table(spark, data_dir, "shop_orders"))
+    scored = scoring.score_rows(model, rows.withColumns({c: F.col(c).cast("double") for c in order}),
+                                ["user_id", *FEATURES])
+    return scored.withColumn("n_gaps", F.col("n_gaps").cast("bigint"))
+
+
+def feature_losses(spark: SparkSession, test: DataFrame, model_path: str, seed: int = 42) -> DataFrame:
+    """What the saved model's AUC loses when one feature's values are shuffled among the test rows.
+
+    The rows are put in a random order, and each takes the shuffled value from the next one.
+    """
+    model, order, _ = forest.load_model(spark, model_path)
+    rows = sampling.number_rows(test.select(LABEL, *[F.col(c).cast("double").alias(c) for c in order]), seed).checkpoint()
+    previous = F.when(F.col("position") == 0, rows.count()).otherwise(F.col("position")) - 1
+    donors = rows.select(previous.alias("position"), F.struct(*order).alias("donor"))
+
+    def features(shuffled: str | None):
+        return F.struct(F.lit(shuffled).alias("shuffled"),
+                        *[(F.col(f"donor.{c}") if c == shuffled else F.col(c)).alias(c) for c in order])
+
+    variants = (rows.join(donors, "position")
+                .select(LABEL, F.inline(F.array(features(None), *[features(c) for c in order]))))
+    scored = scoring.churn_probability(model, variants).select("shuffled", LABEL, "churn_probability").checkpoint()
+
+    def auc(shuffled: str | None) -> float | None:
+        part = scored.where(F.col("shuffled").eqNullSafe(F.lit(shuffled)))
+        return metrics.roc_auc(part, "churn_probability", LABEL).first()["auc"]
+
+    whole = auc(None)
+    losses = spark.createDataFrame([(c, whole, auc(c)) for c in order], "feature string, auc double, shuffled_auc double")
+    # One row per feature.
+    largest = Window.orderBy(F.desc("auc_drop"), "feature")
+    return (losses.withColumn("auc_drop", F.col("auc") - F.col("shuffled_auc"))
+            .withColumn("rank", F.row_number().over(largest)))
+
+
+def explain_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature matters to the saved model, measured on its hold-out."""
+    path = saved_model_path(spark, data_dir)
+    _, test = split_dataset(_dataset(spark, data_dir), TrainingSettings())
+    return feature_losses(spark, test, path)
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the dataset with the saved model and again with a fresh load of it.
 
@@ -243,13 +295,17 @@ def retrain_and_promote_at(spark: SparkSession, dataset: DataFrame, registry_df:
                                  "auc_challenger double, auc_champion double, decision string")
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on the order history and decide against the registry's champion."""
-    root = run_folder(spark, "retrain")
-    registry_df = read_table(spark, data_dir, "model_metrics")
-    registry_df.write.mode("overwrite").parquet(f"{root}/models/registry")
-    return retrain_and_promote_at(spark, _dataset(spark, data_dir),
-                                  spark.read.parquet(f"{root}/models/registry"), root)
+def retrain_and_promote(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Retrain on the order history and decide against the registry's champion.
+
+    The registry is the ``model_metrics`` table and what earlier runs promoted below ``root``.
+    """
+    root = root or run_folder(spark, "retrain")
+    records = read_table(spark, data_dir, "model_metrics")
+    promoted = read_if_written(spark, f"{root}/models/registry")
+    if promoted is not None:
+        records = records.unionByName(promoted)
+    return retrain_and_promote_at(spark, _dataset(spark, data_dir), records, root)
 
 
 def score_request_frame(spark: SparkSession, requests: DataFrame, model_path: str) -> tuple[DataFrame, DataFrame]:
@@ -261,20 +317,20 @@ def score_request_frame(spark: SparkSession, requests: DataFrame, model_path: st
     return scoring.score_rows(model, valid, ["request_id"]), rejected
 
 
-def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score every valid logged request; rejected requests are written with their reason."""
     path = saved_model_path(spark, data_dir)
-    root = run_folder(spark, "score-log")
+    root = root or run_folder(spark, "score-log")
     scored, rejected = score_request_frame(spark, read_table(spark, data_dir, "score_requests"), path)
     rejected.write.mode("overwrite").parquet(f"{root}/scoring/rejected")
     return scored
 
 
-def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the request log read as a stream; returns everything scored."""
     from ordertide.streaming import score_stream
     path = saved_model_path(spark, data_dir)
-    root = run_folder(spark, "score-stream")
+    root = root or run_folder(spark, "score-stream")
     source = table_path(data_dir, "score_requests")
     score_stream.score_requests(spark, source[:-1] + "[" + source[-1] + "]", path, root)
     return score_stream.read_scored(spark, root)

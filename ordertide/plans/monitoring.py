@@ -1,4 +1,4 @@
-"""Drift monitoring, scoring-input checks, evaluation and registry reports.
+"""Drift monitoring, scoring-input checks, exploration and registry reports.
 
 Drift compares the churn features the model was trained on (the churn
 dataset built from the order history) with the features of served scoring
@@ -8,11 +8,10 @@ requests (the valid rows of the request log, each logged row counted).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordertide.operators import drift, explore, metrics, registry, scoring
+from ordertide.operators import drift, explore, registry, scoring
 from ordertide.operators.features import FEATURES, churn_dataset
-from ordertide.session import run_folder
+from ordertide.session import checkpoint_root, run_folder
 from ordertide.sources.tables import read_table
 
 
@@ -65,9 +64,16 @@ def drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_verdict(drift.drift_status(_psi(spark, data_dir)))
 
 
-def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON drift report as one row."""
-    return drift.drift_report(drift.drift_status(_psi(spark, data_dir)))
+def write_report(statuses: DataFrame, root: str) -> DataFrame:
+    """Write the JSON drift report below ``root``, replacing the previous one, and read it back."""
+    path = f"{root}/monitoring/drift_report"
+    drift.drift_report(statuses).coalesce(1).write.mode("overwrite").text(path)
+    return statuses.sparkSession.read.text(path).withColumnRenamed("value", "report")
+
+
+def drift_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The JSON drift report as one row, also kept as a file below ``root``."""
+    return write_report(drift.drift_status(_psi(spark, data_dir)), root or run_folder(spark, "drift-report"))
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,62 +82,22 @@ def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "psi", "n_edges", "status")
 
 
-def monitor_drift_at(statuses: DataFrame, report_path: str) -> DataFrame:
-    """Write the JSON report (replacing the previous one) and return per-feature rows."""
-    statuses = statuses.cache()
-    drift.drift_report(statuses).coalesce(1).write.mode("overwrite").text(report_path)
+def monitor_feature_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """PSI, status and overall verdict per feature; writes the report file below ``root``."""
+    checkpoint_root(spark)
+    # One row per feature, used for the report and the result.
+    statuses = drift.drift_status(_psi(spark, data_dir)).checkpoint()
+    write_report(statuses, root or run_folder(spark, "drift"))
     return drift.monitor_rows(statuses).select(
         "feature", "psi", "n_edges", "status", "overall", "recommendation")
 
 
-def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PSI, status and overall verdict per feature; writes the report file."""
-    root = run_folder(spark, "drift")
-    return monitor_drift_at(drift.drift_status(_psi(spark, data_dir)), f"{root}/monitoring/drift_report")
-
-
 def check_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of each logged scoring request."""
     return _checked_requests(spark, data_dir).select(
         "request_id", "valid", "reason", *FEATURES)
 
 
-def fixed_score(dataset: DataFrame) -> DataFrame:
-    """A deterministic stand-in score ``1 / (1 + n_gaps / 7)`` for checking evaluation.
-
-    It decreases with the number of gaps, has many ties, and is exactly 0.5
-    at seven gaps, which exercises the tie and threshold rules.
-    """
-    return dataset.select("user_id", (F.lit(1.0) / (1 + F.col("n_gaps") / 7.0)).alias("score"),
-                          F.col("churn").alias("label"))
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fixed_score(churn_dataset(read_table(spark, data_dir, "shop_orders")))
-
-
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC of the fixed score against the churn label."""
-    return metrics.roc_auc(_scored(spark, data_dir))
-
-
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts of the fixed score at 0.5."""
-    return metrics.confusion_matrix(_scored(spark, data_dir))
-
-
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-class precision, recall and F1 of the fixed score."""
-    return metrics.classification_report(metrics.confusion_matrix(_scored(spark, data_dir)))
-
-
-def recommend_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At-risk flag and action for the fixed score taken as a churn probability."""
-    scored = _scored(spark, data_dir).select("user_id", F.col("score").alias("p"))
-    flagged = scoring.recommend_action(scored, "p")
-    return flagged.select("user_id", F.round("p", 3).alias("churn_probability"), "at_risk", "action")
-
-
 def champion_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest registry record's version and recorded AUC."""
     return registry.champion_auc(read_table(spark, data_dir, "model_metrics"))

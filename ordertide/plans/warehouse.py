@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, data_dir)``, where ``data_dir`` holds
 the input tables as ``<name>.parquet``, and returns a DataFrame.  Jobs that
-write tables do so below a fresh folder of the shared checkpoint root.
+write tables do so below ``root``, or a fresh folder of the shared checkpoint root.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ordertide.operators import features as feat
 from ordertide.operators import mart
 from ordertide.operators import quality
 from ordertide.session import run_folder
-from ordertide.sources.store import read_stored, refresh_table
+from ordertide.sources.store import load_raw_csv, read_stored, refresh_table
 from ordertide.sources.tables import read_table
 
 # Raw layer names of the six order-history inputs.
@@ -187,14 +187,24 @@ def build_warehouse_at(spark: SparkSession, inputs: dict[str, DataFrame], root:
     return _counts(spark, root, written)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the tables in ``data_dir`` into a fresh run folder."""
+def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the warehouse from the tables in ``data_dir``, below ``root`` or a fresh folder."""
     inputs = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
-    return build_warehouse_at(spark, inputs, run_folder(spark, "warehouse"))
+    return build_warehouse_at(spark, inputs, root or run_folder(spark, "warehouse"))
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read the six inputs with declared schemas, store them raw, report row counts."""
     inputs = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
-    root = run_folder(spark, "raw")
+    root = root or run_folder(spark, "raw")
     return _counts(spark, root, load_raw(spark, inputs, root))
+
+
+def warehouse_from_csv(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
+    """Build the warehouse below ``root`` from the shop's six CSV exports.
+
+    Returns purchases and reorder rate per product, read from the new tables.
+    """
+    build_warehouse_at(spark, load_raw_csv(spark, csv_dir), root)
+    return mart.product_reorder_stats(read_stored(spark, root, "mart", "fact_order_line"),
+                                      read_stored(spark, root, "mart", "dim_product"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,18 +37,32 @@ def read_stored(spark: SparkSession, root: str, layer: str, name: str) -> DataFr
     return spark.read.parquet(f"{path}/version={max(versions)}")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load_raw_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """Read the six order-history CSV exports with declared types.
 
     Header rows are skipped and columns bound by position; an empty field is
-    NULL, a doubled quote inside a quoted field is a quote, and a row that
-    does not fit its types fails the read (``FAILFAST``).
+    NULL, ``""`` is empty text, a doubled quote inside a quoted field is a quote,
+    and a row that does not fit its types fails the read (``FAILFAST``).  Names in
+    the catalogue files may hold line breaks; the order files have none, so large
+    ones are split over tasks.
     """
     from ordertide.sources.tables import SCHEMAS
     files = {"aisles": "aisles.csv", "departments": "departments.csv",
              "products": "products.csv", "shop_orders": "orders.csv",
              "order_lines_prior": "order_products__prior.csv",
              "order_lines_train": "order_products__train.csv"}
+    # With the default nullValue, "" would be NULL too; U+FFFF never stands in text.
     return {name: spark.read.schema(SCHEMAS[name])
-            .csv(f"{csv_dir.rstrip('/')}/{file}", header=True, escape='"', mode="FAILFAST")
+            .csv(f"{csv_dir.rstrip('/')}/{file}", header=True, escape='"', mode="FAILFAST", nullValue="\uffff",
+                 multiLine=name in ("aisles", "departments", "products"))
             for name, file in files.items()}

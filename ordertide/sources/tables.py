@@ -65,6 +65,13 @@ SCORE_REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# The streamed scorer's log: one row per request scored in a batch.
+SCORE_LOG = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
 MODEL_METRICS = T.StructType([
     T.StructField("version_id", T.LongType()),
     T.StructField("saved_at", T.TimestampType()),
@@ -87,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_lines_train": ORDER_LINES,
     "order_messages": _MESSAGE_FILE,
     "score_requests": SCORE_REQUESTS,
+    "score_log": SCORE_LOG,
     "model_metrics": MODEL_METRICS,
 }
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["aisles", "departments", "products", "shop_orders", "order_lines_prior",
-          "order_lines_train", "order_messages", "score_requests", "model_metrics"]
+          "order_lines_train", "order_messages", "score_requests", "score_log", "model_metrics"]
 
 
 def data_root() -> str:

@@ -105,14 +105,16 @@ def test_stream_state_survives_a_restart(spark, tmp_path):
     root = str(tmp_path / "out")
     first = _messages(spark, [_event(1, None), _event(3, 7), b"{bad"], start=0)
     first.withColumnRenamed("timestampType", "timestamp_type").write.parquet(str(source / "part1"))
-    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root)
+    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root,
+                               segment_counts=True)
     state = order_stream.read_customer_state(spark, root).first()
     assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (2, 3, 7.0, 1)
 
     # The late event (2, 5) arrives twice after a restart of the job.
     late = _messages(spark, [_event(2, 5), _event(2, 5)], start=3)
     late.withColumnRenamed("timestampType", "timestamp_type").write.parquet(str(source / "part2"))
-    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root)
+    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root,
+                               segment_counts=True)
     state = order_stream.read_customer_state(spark, root).first()
     assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (4, 3, 17.0, 3)
     assert order_stream.read_dead_letters(spark, root).count() == 1

@@ -6,7 +6,7 @@ from ordertide.plans import events, monitoring, warehouse
 
 CORE = [warehouse.churn_dataset, warehouse.top_products, warehouse.fact_with_product,
         events.running_customer_state, events.validate_order_events, monitoring.feature_psi,
-        monitoring.check_scoring_input, monitoring.roc_auc]
+        monitoring.check_scoring_input]
 
 
 def _plan(df) -> str:

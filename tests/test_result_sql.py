@@ -7,7 +7,7 @@ tables (NULLs, repeated rows and repeated keys).
 import pytest
 
 from compare import assert_same
-from ordertide.plans import events, monitoring, warehouse
+from ordertide.plans import events, insights, monitoring, warehouse
 from ordertide.plans.result_sql import available, result_sql
 
 QUERIES = {name: getattr(module, name) for module, names in {
@@ -17,6 +17,7 @@ QUERIES = {name: getattr(module, name) for module, names in {
     events: ["order_cohort", "validate_order_events", "running_customer_state", "ingest_counts", "customer_cadence",
              "cadence_segments", "state_quality_gate", "warehouse_row_counts", "backfill_customer_state",
              "ingest_order_stream", "live_segment_counts", "dead_letter_summary"],
+    insights: ["product_companions", "score_request_latency"],
     monitoring: ["champion_auc", "promotion_decision", "promotion_history"],
 }.items() for name in names}
 

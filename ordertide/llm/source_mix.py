@@ -4,9 +4,9 @@ Each source's weight gives it a share of all words in the corpus, limited to
 a multiple of what it has; the excess is shared again by weight.  A source
 then takes whole passes over all its documents and, for the rest of its
 budget, a subset whose sizes add up to it: documents are counted by exact
-size, a proportional share of each size is taken, and bounded-knapsack
-dynamic programming over the size counts fills what is left.  Which documents
-of a size are taken follows from a seeded draw on the document id.
+size, every length gives the same share, and bounded-knapsack dynamic
+programming over the size counts fills a small rest.  Which documents of a
+size are taken follows from a seeded draw on the document id.
 
 Only counts per (source, size) reach one task: their number is bounded by the
 longest document, not by the corpus.  Picking n documents of one size never
@@ -29,8 +29,9 @@ WEIGHTS = (5.0, 2.0, 1.0)
 LARGEST_REPEAT = 3
 DRAW_RANGES = 1024
 
-#: The dynamic programme covers a remaining budget of about this many words;
-#: whole documents fill the budget above it.
+#: The rest of a budget left to the dynamic programme, in words: it starts at
+#: the first and doubles up to the second until the budget is met exactly.
+LEAST_REST = 1 << 8
 KNAPSACK_WORDS = 1 << 17
 
 
@@ -64,34 +65,41 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         F.least(F.col("limit"), F.coalesce(level, F.lit(0.0)) * F.col("weight"))).alias("target"))
 
 
-def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int,
-                window: int = KNAPSACK_WORDS) -> np.ndarray:
-    """How many documents of each size to take so that their words sum to ``budget``.
+def share_sizes(sizes: np.ndarray, counts: np.ndarray, budget: int, start: float) -> np.ndarray:
+    """Documents to take of each size so that every length gives the same share of a budget.
 
-    Takes the same share of every size first, then whole documents from the
-    largest size down while more than ``window`` words are open, and leaves
-    the rest to a bounded knapsack.  The sum never exceeds the budget and is
-    the largest that the documents left over can reach.
+    Goes from the longest to the shortest.  Fractions of a document are carried
+    on to the next size, beginning with ``start`` (0 to 1), so sizes held by one
+    document each are taken as often as common ones.  The share follows the
+    words still open, which spreads what a long document leaves or takes over
+    all shorter ones.  The sum never exceeds the budget.
     """
-    total = int((sizes * counts).sum())
-    if budget <= 0 or not total:
-        return np.zeros(len(sizes), np.int64)
-    if budget >= total:
-        return counts.astype(np.int64)
-    taken = np.floor(counts * (budget / total)).astype(np.int64)
-    open_words = budget - int((taken * sizes).sum())
+    taken = np.zeros(len(sizes), np.int64)
+    due, left = start, int((sizes * counts).sum())
     for k in np.argsort(-sizes, kind="stable"):
-        more = min(int(counts[k] - taken[k]), max(0, open_words - window) // int(sizes[k]))
-        taken[k] += more
-        open_words -= more * int(sizes[k])
+        size, count = int(sizes[k]), int(counts[k])
+        due += count * min(1.0, budget / left)
+        left -= size * count
+        # What the shorter documents cannot fill has to come from this size.
+        needed = -((left - budget) // size)
+        taken[k] = min(max(int(due), needed), count, budget // size)
+        due = min(max(due - int(taken[k]), 0.0), 1.0)
+        budget -= size * int(taken[k])
+    return taken
+
+
+def fill_rest(sizes: np.ndarray, counts: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
+    """Documents to take of each size so that their sum is the largest within a small budget."""
+    taken = np.zeros(len(sizes), np.int64)
+    budget = min(budget, int((sizes * counts)[sizes <= budget].sum()))
     # reached[w] is the step that first made a sum of w words; each step offers
     # 1, 2, 4, ... documents of one size, so every count up to its bound occurs.
-    reached = np.full(open_words + 1, -1, np.int64)
+    reached = np.full(budget + 1, -1, np.int64)
     reached[0] = 0
     steps: list[tuple[int, int]] = [(0, 0)]
-    for k in np.random.default_rng(seed).permutation(len(sizes)):
-        left, lot = min(int(counts[k] - taken[k]), open_words // int(sizes[k])), 1
-        while left > 0 and reached[open_words] < 0:
+    for k in order:
+        left, lot = min(int(counts[k]), budget // int(sizes[k])), 1
+        while left > 0 and reached[budget] < 0:
             lot = min(lot, left)
             words = lot * int(sizes[k])
             fresh = (reached[:-words] >= 0) & (reached[words:] < 0)
@@ -106,6 +114,34 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int,
     return taken
 
 
+def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int,
+                window: int = KNAPSACK_WORDS) -> np.ndarray:
+    """How many documents of each size to take so that their words sum to ``budget``.
+
+    Every length gives the same share; only a rest of at most about ``window``
+    words is left to a bounded knapsack, and no more of it than an exact sum
+    needs.  The sum never exceeds the budget.
+    """
+    total = int((sizes * counts).sum())
+    if budget <= 0 or not total:
+        return np.zeros(len(sizes), np.int64)
+    if budget >= total:
+        return counts.astype(np.int64)
+    draw = np.random.default_rng(seed)
+    start, order = draw.random(), draw.permutation(len(sizes))
+    best, least_open, rest = np.zeros(len(sizes), np.int64), budget + 1, min(LEAST_REST, window)
+    while least_open:
+        taken = share_sizes(sizes, counts, max(budget - rest, 0), start)
+        taken += fill_rest(sizes, counts - taken, budget - int((taken * sizes).sum()), order)
+        still_open = budget - int((taken * sizes).sum())
+        if still_open < least_open:
+            best, least_open = taken, still_open
+        if rest >= min(budget, window):
+            break
+        rest *= 2
+    return best
+
+
 def plan_sizes(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Per source and size: whole passes over its documents, and how many to take once more."""
     counts = (sized.where("size > 0").groupBy("source_no", "size").agg(F.count(F.lit(1)).alias("n"))

@@ -1,9 +1,10 @@
 """Removing passages that repeat across documents.
 
-A passage is recognised by runs of consecutive sentences: every run of three
-sentences is hashed and grouped over the whole corpus, and so are runs of two
-and even one if they are long enough to be no coincidence.  The first document that holds a run keeps it; everywhere else all
-sentences of the run are removed, as are repeats within one document.
+A passage is recognised by runs of consecutive sentences, which are hashed and
+grouped over the whole corpus: three sentences, or more until they have enough
+words, and also two or even one if they are long enough to be no coincidence.
+The first document that holds a run keeps it; everywhere else all sentences of
+the run are removed, as are repeats within one document.
 
 Only hashes and positions are shuffled to find repeats.  Counting collapses
 equal runs in each task first, and the join back to their places is one that
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ordertide.llm.tables import read_corpus
 from ordertide.llm.texts import mix, prefix_hash, slices, span_hash, utf8, words
 
-#: Sentences of a run, and the words it has at least.
+#: Sentences and words that a run has at least.
 RUNS = ((3, 8), (2, 20), (1, 40))
 
 _STOP = np.zeros(256, bool)
@@ -48,29 +49,44 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return found.hashes(), first_word, byte, np.searchsorted(first_word, found.first)
 
 
+def shortest_runs(first_word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First sentence, and the one behind the last, of every run to compare.
+
+    For each pair in ``RUNS`` these are the shortest runs from every sentence
+    on and up to every sentence.  Both are needed: together they cover each
+    sentence of a repeated passage, also short ones at its end.
+    """
+    n = len(first_word) - 1
+    sentence = np.arange(n)
+    document = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    found = []
+    for count, least in RUNS:
+        end = np.maximum(sentence + count, np.searchsorted(first_word, first_word[:-1] + least))
+        begin = np.minimum(sentence + 1 - count, np.searchsorted(first_word, first_word[1:] - least, "right") - 1)
+        for a, b in ((sentence, end), (begin, sentence + 1)):
+            # Longer runs are those of the first pair.
+            fits = (a >= first[document]) & (b <= first[document + 1]) & ((count == RUNS[0][0]) | (b - a < RUNS[0][0]))
+            found.append(a[fits] * (n + 1) + b[fits])
+    return np.divmod(np.unique(np.concatenate(found)), n + 1)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         ids = part.column("doc_id").to_numpy(zero_copy_only=False)
         hashes, first_word, _, first = sentences(part.column("text"))
         sums, undo = prefix_hash(hashes)
-        document = np.repeat(np.arange(len(ids)), np.diff(first))
-        number = np.arange(len(document)) - first[document]
-        left = first[document + 1] - first[document] - number
-        for count, least in RUNS:
-            at = np.flatnonzero(left >= count)
-            begin, end = first_word[at], first_word[at + count]
-            long_enough = end - begin >= least
-            at, begin, end = at[long_enough], begin[long_enough], end[long_enough]
-            run = mix(span_hash(sums, undo, begin, end) + np.uint64(count))
-            # Within a document only the first of equal runs can be the first anywhere.
-            order = np.lexsort((number[at], run, document[at]))
-            same = np.zeros(len(at), bool)
-            same[1:] = (run[order][1:] == run[order][:-1]) & (document[at][order][1:] == document[at][order][:-1])
-            again = np.zeros(len(at), bool)
-            again[order] = same
-            yield pa.RecordBatch.from_pydict({
-                "run": run.view(np.int64), "doc_id": ids[document[at]], "sentence": number[at].astype(np.int32),
-                "sentences": np.full(len(at), count, np.int32), "again": again})
+        at, end = shortest_runs(first_word, first)
+        document = np.searchsorted(first, at, "right") - 1
+        run = mix(span_hash(sums, undo, first_word[at], first_word[end]) + (end - at).astype(np.uint64))
+        # Within a document only the first of equal runs can be the first anywhere.
+        order = np.lexsort((at, run, document))
+        same = np.zeros(len(at), bool)
+        same[1:] = (run[order][1:] == run[order][:-1]) & (document[order][1:] == document[order][:-1])
+        again = np.zeros(len(at), bool)
+        again[order] = same
+        yield pa.RecordBatch.from_pydict({
+            "run": run.view(np.int64), "doc_id": ids[document], "sentence": (at - first[document]).astype(np.int32),
+            "sentences": (end - at).astype(np.int32), "again": again})
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:

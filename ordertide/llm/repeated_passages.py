@@ -24,7 +24,7 @@ from ordertide.llm.tables import read_corpus
 from ordertide.llm.texts import mix, prefix_hash, slices, span_hash, utf8, words
 
 #: Sentences and words that a run has at least.
-RUNS = ((3, 8), (2, 20), (1, 40))
+RUNS = ((3, 8), (1, 20))
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True

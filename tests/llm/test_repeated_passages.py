@@ -1,5 +1,3 @@
-import numpy as np
-
 from ordertide.llm import repeated_passages
 
 
@@ -16,3 +14,10 @@ def test_passages_of_very_short_sentences_go(spark):
     ending = "Here are some seven or eight words. Yes. No. Well. Fine."
     texts = [f"{listed}\n{shouted} {ending} Mine.", f"Other.\n{listed}", f"{shouted} Last.", f"{ending} Own words."]
     assert cleaned(spark, texts) == [texts[0], "Other.\n", "Last.", "Own words."]
+
+
+def test_one_sentence_of_twenty_words_is_a_passage(spark):
+    line = " ".join(f"w{i}" for i in range(20)) + "."
+    short = " ".join(f"v{i}" for i in range(19)) + "."
+    texts = [f"First. {line} Then. {short} End.", f"Second words. {line} After that.", f"Third words. {short} And so on."]
+    assert cleaned(spark, texts) == [texts[0], "Second words. After that.", texts[2]]

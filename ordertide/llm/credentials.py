@@ -4,8 +4,9 @@ Three patterns find credentials by their form: assignments to a key such as
 ``password``, cloud access keys, and long hexadecimal strings.  A fourth
 finds bare tokens, which are often harmless, so the corpus decides: every
 candidate value is counted by distinct repositories and owners.  A value that
-many owners share is a copied example; one that a single owner has and that
-looks random is taken for live, and only then is a bare token reported.
+several owners share, or that fills many repositories even of one owner, is a
+copied example; any other that looks random is taken for live, and only then
+is a bare token reported.
 
 Values travel as hashes.  Ownership is counted in a partial aggregate before
 the shuffle, so an example on a third of all documents stays cheap.
@@ -38,6 +39,10 @@ DIGIT = re.compile(r"[0-9]")
 #: A value that at least this many owners share is an example that got copied.
 EXAMPLE_OWNERS = 3
 
+#: So is one in at least this many repositories, whoever owns them: a key in use
+#: gets into a few at most.
+EXAMPLE_REPOSITORIES = 10
+
 _FOUND = "array<struct<start:long,kind_no:int,end:long,value:string,random:boolean>>"
 
 
@@ -79,10 +84,10 @@ def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
     Returns one row per input row: ``doc_id``; ``n_assign``, ``n_access`` and
     ``n_hex``; ``base``, the spans of these three kinds, and ``spans``, with
     live-looking bare tokens, both arrays of ``start, kind, end`` in order;
-    ``n_live``, values of a single owner that look random; ``n_examples``,
-    values of at least ``EXAMPLE_OWNERS`` owners.  A NULL text has no spans; a
-    NULL owner counts as one more owner.  Rows repeating an id share the
-    counts of that id.
+    ``n_examples``, values of at least ``EXAMPLE_OWNERS`` owners or
+    ``EXAMPLE_REPOSITORIES`` repositories; ``n_live``, other values that look
+    random.  A NULL text has no spans; a NULL owner counts as one more owner.
+    Rows repeating an id share the counts of that id.
     """
     checkpoint_root(documents.sparkSession)
     source = documents.select("doc_id", F.col(repository).cast("string").alias("repository"),
@@ -94,13 +99,14 @@ def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
         "doc_id", "repository", "owner", "one.*")
     standing = each.groupBy("value").agg(F.countDistinct("owner").alias("owners"),
                                          F.countDistinct("repository").alias("repositories"))
-    judged = (each.join(standing, "value")
-              .withColumn("live", F.col("random") & (F.col("owners") == 1))
+    example = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    judged = (each.join(standing.select("value", example.alias("example")), "value")
+              .withColumn("live", F.col("random") & ~F.col("example"))
               .groupBy("doc_id")
               .agg(F.collect_set(F.when(F.col("live") & (F.col("kind_no") == 3),
                                         F.struct("start", "kind_no", "end"))).alias("added"),
                    F.countDistinct(F.when(F.col("live"), F.col("value"))).alias("n_live"),
-                   F.countDistinct(F.when(F.col("owners") >= EXAMPLE_OWNERS, F.col("value"))).alias("n_examples")))
+                   F.countDistinct(F.when(F.col("example"), F.col("value"))).alias("n_examples")))
     kind = F.array(*[F.lit(k) for k in KINDS])
 
     def named(spans):

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_corpus
+from ordertide.llm.tables import distinct_texts, read_corpus
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -60,9 +60,15 @@ def find_copies(documents: DataFrame, content_hash: Callable[[Column], Column] =
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    gone = find_copies(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti")
+    """The documents that stay, with all their columns.
+
+    Of rows that repeat an id and its text one stays; different texts of one id
+    are judged each on its own.
+    """
+    rows = distinct_texts(documents)
+    gone = (find_copies(rows.select(F.col("own_id").alias("doc_id"), "text"))
+            .where("not kept").select(F.col("doc_id").alias("own_id")))
+    return rows.join(gone, "own_id", "left_anti").select("row.*")
 
 
 def copies_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

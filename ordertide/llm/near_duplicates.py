@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import connected_components
-from ordertide.llm.tables import read_corpus
+from ordertide.llm.tables import distinct_texts, read_corpus
 from ordertide.llm.texts import mix, shingles, slices, words
 from ordertide.session import checkpoint_root
 
@@ -309,9 +309,15 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
-    gone = find_near_duplicates(documents).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti")
+    """The document with the smallest id of each component, with all its columns.
+
+    Of rows that repeat an id and its text one stays; different texts of one id
+    are judged each on its own.
+    """
+    rows = distinct_texts(documents)
+    gone = (find_near_duplicates(rows.select(F.col("own_id").alias("doc_id"), "text"))
+            .where("doc_id <> component_id").select(F.col("doc_id").alias("own_id")))
+    return rows.join(gone, "own_id", "left_anti").select("row.*")
 
 
 def near_duplicates_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

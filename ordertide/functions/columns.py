@@ -53,6 +53,6 @@ def seeded_uniform(seed: int | str, key: str | Column) -> Column:
     return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def seeded_hash(seed: int | str, *keys: str | Column) -> Column:
-    """A 64-bit hash of the seed and keys, used to order rows repeatably."""
-    return F.xxhash64(F.lit(str(seed)), *[col(k) for k in keys])
+def utc_day(time: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(time)) / 86400).cast("int"))

@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.columns import exact_mean, round_half_up
+from ordertide.functions.columns import exact_mean, round_half_up, utc_day
 from ordertide.sources.tables import GAP_SUM_TYPE, GAP_TYPE
 
 EVENT_FIELDS = ["order_id", "user_id", "order_number", "order_dow",
@@ -210,7 +210,7 @@ def state_differences(streamed: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def segment_transitions(valid: DataFrame, block: int = 65536) -> DataFrame:
-    """Distinct customers who moved between two cadence segments, per day.
+    """Distinct customers who moved between two cadence segments, per UTC day.
 
     ``valid`` holds valid events with ``user_id, offset, partition, timestamp,
     gap``.  A customer's events apply by offset, then partition; a move is an
@@ -235,7 +235,7 @@ def segment_transitions(valid: DataFrame, block: int = 65536) -> DataFrame:
                        (F.col("count_before") + F.count(F.lit(1)).over(so_far)).alias("gap_count")))
     previous = segment_of(F.col("gap_sum") - F.col("gap"), F.col("gap_count") - 1)
     return (running.where(F.col("gap_count") > 1)
-            .select("user_id", F.to_date("timestamp").alias("day"), previous.alias("from_segment"),
+            .select("user_id", utc_day("timestamp").alias("day"), previous.alias("from_segment"),
                     segment_of(F.col("gap_sum"), F.col("gap_count")).alias("to_segment"))
             .where(F.col("from_segment") != F.col("to_segment"))
             .groupBy("day", "from_segment", "to_segment")

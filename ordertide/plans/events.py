@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordertide.operators import events as ev
 from ordertide.operators import mart, quality
 from ordertide.session import run_folder
-from ordertide.sources.store import refresh_table
+from ordertide.sources.store import empty_previous, refresh_table
 from ordertide.sources.tables import read_messages, read_table, table_path
 from ordertide.streaming import order_stream as stream
 
@@ -112,17 +112,11 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_customer_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Customer state rebuilt from the order history, published like the stream's.
-
-    The result is written as one state batch (``batch_id=0``), with an update
-    time, exactly as the stream writes it, and read back through the same
-    reader.  ``root`` must not be the folder of a running ingestion.
-    """
+    """Customer state rebuilt from the order history, stored as its own table with an update time."""
     root = root or run_folder(spark, "backfill")
     state = ev.running_customer_state(ev.backfill_events(read_table(spark, data_dir, "shop_orders")))
-    (state.withColumn("updated_at", F.current_timestamp())
-     .write.mode("overwrite").parquet(f"{stream.state_path(root)}/batch_id=0"))
-    return stream.read_customer_state(spark, root).select(*stream.STATE_COLUMNS)
+    return refresh_table(state.withColumn("updated_at", F.current_timestamp()), root, "stream",
+                         "backfilled_state").select(*stream.STATE_COLUMNS)
 
 
 def ingest_order_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -134,10 +128,21 @@ def ingest_order_stream(spark: SparkSession, data_dir: str, root: str | None = N
 def live_segment_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the topic and return the segment counts kept current by each batch."""
     root = root or run_folder(spark, "live-segments")
-    stream.ingest_orders(spark, topic_source(data_dir), root, segment_counts=True)
+    stream.ingest_orders(spark, topic_source(data_dir), root)
     return stream.read_segment_counts(spark, root)
 
 
+def ingest_progress(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 8) -> DataFrame:
+    """Accepted and rejected messages per batch of the topic, taken in about ``batches`` parts.
+
+    ``order_stream.read_progress`` gives the same rows while ingestion still runs.
+    """
+    root = root or run_folder(spark, "progress")
+    size = -(-read_messages(spark, data_dir).count() // batches) or 1
+    stream.ingest_orders(spark, stream.split_topic(spark, topic_source(data_dir), root, size), root)
+    return stream.read_progress(spark, root)
+
+
 def refresh_segments_at(spark: SparkSession, root: str) -> DataFrame:
     """Gate the stream state below ``root``; on success replace the segment snapshot.
 
@@ -151,9 +156,9 @@ def refresh_segments_at(spark: SparkSession, root: str) -> DataFrame:
         raise quality.QualityError(
             f"customer state failed its gate: {gate['tracked_users']} users tracked, "
             f"{gate['negative_sums']} negative gap sums")
-    summary = ev.segment_summary(state)
-    path = refresh_table(summary, root, "stream", "segment_summary")
-    return spark.read.parquet(path)
+    summary = refresh_table(ev.segment_summary(state), root, "stream", "segment_summary")
+    empty_previous(spark, root, "stream", "segment_summary")
+    return summary
 
 
 def refresh_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

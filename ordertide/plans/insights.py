@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.columns import day_part, round_half_up
+from ordertide.functions.columns import day_part, round_half_up, utc_day
 from ordertide.operators import baskets, drift, mart, scoring
 from ordertide.operators.features import FEATURES, churn_dataset
 from ordertide.sources.tables import read_table
@@ -46,11 +46,11 @@ def reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PSI and drift status per day and feature of served requests, to date when drift began."""
+    """PSI and drift status per UTC day and feature of served requests, to date when drift began."""
     orders, requests = _tables(spark, data_dir, "shop_orders", "score_requests")
     baseline = drift.long_values(churn_dataset(orders), FEATURES)
     valid = scoring.check_scoring_input(requests).where("valid")
-    current = (valid.select(F.to_date("received_at").alias("day"), *[F.col(f).cast("double").alias(f) for f in FEATURES])
+    current = (valid.select(utc_day("received_at").alias("day"), *[F.col(f).cast("double").alias(f) for f in FEATURES])
                .unpivot("day", FEATURES, "feature", "value"))
     psi = drift.feature_psi_by(baseline, current, drift.quantile_cuts(baseline), "day")
     return drift.drift_status(psi).select("day", "feature", F.col("rows").alias("requests"), "psi", "status")

@@ -30,6 +30,7 @@ class TrainingSettings:
     max_depth: int = 12
     test_share: float = 0.25
     neighbours: int = 5
+    forest_seed: int | None = None  # ``seed`` unless given
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def split_dataset(dataset: DataFrame, settings: TrainingSettings) -> tuple[DataF
 
 def _fit(rows: DataFrame, settings: TrainingSettings):
     return forest.train_forest(rows, FEATURES, LABEL, num_trees=settings.num_trees,
-                               seed=settings.seed, max_depth=settings.max_depth)
+                               seed=settings.seed if settings.forest_seed is None else settings.forest_seed,
+                               max_depth=settings.max_depth)
 
 
 def _evaluate(model, test: DataFrame) -> DataFrame:

@@ -143,23 +143,31 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_time": mart.dim_time(orders)}))
 
 
-def _counts(spark: SparkSession, root: str, written: dict[str, str]) -> DataFrame:
-    parts = [read_stored(spark, root, layer, name).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count")
-             for name, layer in written.items()]
+def _counts(written: dict[str, DataFrame]) -> DataFrame:
+    parts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, table in written.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_raw(spark: SparkSession, inputs: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Store the six inputs as the raw layer; returns ``{raw name: layer}``."""
-    written = {}
-    for raw_name, source in RAW_TABLES.items():
-        refresh_table(inputs[source], root, "raw", raw_name)
-        written[raw_name] = "raw"
-    return written
+def load_raw(inputs: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Store the six inputs as the raw layer; returns the written tables by name."""
+    return {raw_name: refresh_table(inputs[source], root, "raw", raw_name) for raw_name, source in RAW_TABLES.items()}
 
 
-def build_warehouse_at(spark: SparkSession, inputs: dict[str, DataFrame], root: str) -> DataFrame:
+def derive_tables(raw: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write the mart and ML layers from the stored raw tables; returns the written tables by name."""
+    orders = raw["orders"]
+    dims = {"dim_product": mart.dim_product(raw["products"], raw["aisles"], raw["departments"]),
+            "dim_customer": mart.dim_customer(orders),
+            "dim_time": mart.dim_time(orders)}
+    quality.require_unique_keys(_dimension_keys(dims))
+    lines = mart.all_order_lines(raw["order_products_prior"], raw["order_products_train"])
+    facts = dims | {"fact_order_line": mart.fact_order_line(lines, orders)}
+    return {name: refresh_table(table, root, "mart", name) for name, table in facts.items()} | {
+        "churn_dataset": refresh_table(feat.churn_dataset(orders), root, "ml", "churn_dataset")}
+
+
+def build_warehouse_at(inputs: dict[str, DataFrame], root: str) -> DataFrame:
     """Rebuild the raw, mart and ML layers below ``root`` from the six inputs.
 
     The raw copies are written first and every later table is built from
@@ -169,35 +177,21 @@ def build_warehouse_at(spark: SparkSession, inputs: dict[str, DataFrame], root:
     dead letters live in another layer and are not touched.  Returns one row
     per written table with its row count.
     """
-    written = load_raw(spark, inputs, root)
-    raw = {name: read_stored(spark, root, "raw", name) for name in RAW_TABLES}
-    orders = raw["orders"]
-    dims = {"dim_product": mart.dim_product(raw["products"], raw["aisles"], raw["departments"]),
-            "dim_customer": mart.dim_customer(orders),
-            "dim_time": mart.dim_time(orders)}
-    quality.require_unique_keys(_dimension_keys(dims))
-    for name, df in dims.items():
-        refresh_table(df, root, "mart", name)
-        written[name] = "mart"
-    lines = mart.all_order_lines(raw["order_products_prior"], raw["order_products_train"])
-    refresh_table(mart.fact_order_line(lines, orders), root, "mart", "fact_order_line")
-    written["fact_order_line"] = "mart"
-    refresh_table(feat.churn_dataset(orders), root, "ml", "churn_dataset")
-    written["churn_dataset"] = "ml"
-    return _counts(spark, root, written)
+    raw = load_raw(inputs, root)
+    return _counts(raw | derive_tables(raw, root))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the warehouse from the tables in ``data_dir``, below ``root`` or a fresh folder."""
     inputs = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
-    return build_warehouse_at(spark, inputs, root or run_folder(spark, "warehouse"))
+    return build_warehouse_at(inputs, root or run_folder(spark, "warehouse"))
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read the six inputs with declared schemas, store them raw, report row counts."""
     inputs = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
     root = root or run_folder(spark, "raw")
-    return _counts(spark, root, load_raw(spark, inputs, root))
+    return _counts(load_raw(inputs, root))
 
 
 def warehouse_from_csv(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
@@ -205,6 +199,6 @@ def warehouse_from_csv(spark: SparkSession, csv_dir: str, root: str) -> DataFram
 
     Returns purchases and reorder rate per product, read from the new tables.
     """
-    build_warehouse_at(spark, load_raw_csv(spark, csv_dir), root)
+    build_warehouse_at(load_raw_csv(spark, csv_dir), root)
     return mart.product_reorder_stats(read_stored(spark, root, "mart", "fact_order_line"),
                                       read_stored(spark, root, "mart", "dim_product"))

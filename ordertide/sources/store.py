@@ -3,48 +3,85 @@
 Layers follow the warehouse: ``raw`` copies of the inputs, ``mart`` for the
 star schema, ``ml`` for model inputs, ``stream`` for stream state and dead
 letters, ``models`` for fitted models and their registry.
+
+A stored table has two copies and a log of commits.  A rebuild writes the copy that
+is not in use and then appends one commit that names it, so readers never see a
+table half written, and no more than the last two versions take up space.  A
+running reader keeps its files until the second rebuild after it started.  One
+job at a time may write a table.
 """
 
 from __future__ import annotations
 
-import re
-import time
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COPIES = ("copy_a", "copy_b")
 
 
 def table_location(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def refresh_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace a table whole: write it as a new version, which readers then find.
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None, source: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.format(source).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def last_commit(spark: SparkSession, location: str) -> tuple[int, str]:
+    """Number and content of the latest commit at ``location``; 0 and an empty text before the first."""
+    commits = read_if_written(spark, f"{location}/commits", "number long, content string", "json")
+    latest = None if commits is None else commits.agg(F.max(F.struct("number", "content")).alias("c")).first()["c"]
+    return (0, "") if latest is None else (latest["number"], latest["content"])
+
+
+def commit(spark: SparkSession, location: str, number: int, content: str) -> None:
+    """Append a commit: one small file, which appears whole or not at all."""
+    (spark.range(1).select(F.lit(number).alias("number"), F.lit(content).alias("content"))
+     .coalesce(1).write.mode("append").json(f"{location}/commits"))
 
-    Earlier versions stay, so a failed write leaves the table as it was and a
-    running reader keeps its files.  Remove versions that are no longer needed
-    by the retention rules of the storage.
+
+def refresh_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Replace a table whole and return its new version.
+
+    ``df`` may be made from the version in use.  If the write fails, that version stays.
     """
-    path = f"{table_location(root, layer, name)}/version={time.time_ns():020d}"
-    df.write.parquet(path)
-    return path
+    spark, location = df.sparkSession, table_location(root, layer, name)
+    number, used = last_commit(spark, location)
+    path = f"{location}/{COPIES[used == COPIES[0]]}"
+    df.write.mode("overwrite").parquet(path)
+    commit(spark, location, number + 1, path.rsplit("/", 1)[1])
+    return spark.read.parquet(path)
 
 
-def read_stored(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """The latest complete version of a table."""
-    path = table_location(root, layer, name)
-    versions = {re.search(r"/version=(\d+)/", f)[1] for f in spark.read.parquet(path).inputFiles()}
-    return spark.read.parquet(f"{path}/version={max(versions)}")
+def stored_or_none(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The latest complete version of a table, or None before the first."""
+    location = table_location(root, layer, name)
+    used = last_commit(spark, location)[1]
+    return spark.read.parquet(f"{location}/{used}") if used else None
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def read_stored(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """The latest complete version of a table."""
+    table = stored_or_none(spark, root, layer, name)
+    if table is None:
+        raise FileNotFoundError(f"no complete version of {table_location(root, layer, name)}")
+    return table
+
+
+def empty_previous(spark: SparkSession, root: str, layer: str, name: str) -> None:
+    """Leave no rows in the copy that is not in use, for data that must not be kept."""
+    location = table_location(root, layer, name)
+    used = last_commit(spark, location)[1]
+    spare = f"{location}/{COPIES[used == COPIES[0]]}"
+    spark.read.parquet(f"{location}/{used}").limit(0).write.mode("overwrite").parquet(spare)
 
 
 def load_raw_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:

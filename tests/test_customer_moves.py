@@ -64,7 +64,7 @@ def test_counts_and_moves_go_on_after_a_restart(spark, tmp_path):
     second = _messages(spark, [(1, 3, 45), (3, 2, 8), (4, 3, 12), (5, 2, 400)], 4)
     for part, messages in enumerate([first, second]):
         messages.write.parquet(f"{tmp_path}/topic/{part}")
-        state = order_stream.ingest_orders(spark, source, root, segment_counts=True)
+        state = order_stream.ingest_orders(spark, source, root)
         counts = {r.segment: r.customer_count for r in order_stream.read_segment_counts(spark, root).collect()}
         assert counts == {r.segment: r.customer_count for r in ev.segment_summary(state).collect()}
         log = order_stream.log_valid_events(spark, source, root)

@@ -105,16 +105,14 @@ def test_stream_state_survives_a_restart(spark, tmp_path):
     root = str(tmp_path / "out")
     first = _messages(spark, [_event(1, None), _event(3, 7), b"{bad"], start=0)
     first.withColumnRenamed("timestampType", "timestamp_type").write.parquet(str(source / "part1"))
-    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root,
-                               segment_counts=True)
+    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root)
     state = order_stream.read_customer_state(spark, root).first()
     assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (2, 3, 7.0, 1)
 
     # The late event (2, 5) arrives twice after a restart of the job.
     late = _messages(spark, [_event(2, 5), _event(2, 5)], start=3)
     late.withColumnRenamed("timestampType", "timestamp_type").write.parquet(str(source / "part2"))
-    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root,
-                               segment_counts=True)
+    order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root)
     state = order_stream.read_customer_state(spark, root).first()
     assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (4, 3, 17.0, 3)
     assert order_stream.read_dead_letters(spark, root).count() == 1
@@ -131,18 +129,56 @@ def test_stream_equals_batch_on_the_exported_topic(spark, small_dir):
     assert batch == streamed
 
 
-def test_state_snapshots_give_the_same_state(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(order_stream, "SNAPSHOT_EVERY", 1)
-    source = tmp_path / "topic"
-    root = str(tmp_path / "out")
-    for part, (start, values) in enumerate([(0, [_event(1, None), _event(3, 7)]),
-                                            (2, [_event(2, 5)]), (3, [_event(4, 10), b"{bad"])]):
-        msgs = _messages(spark, values, start=start).withColumnRenamed("timestampType", "timestamp_type")
-        msgs.write.parquet(str(source / f"part{part}"))
+def test_batch_reads_and_writes_only_the_buckets_of_its_customers(spark, tmp_path):
+    source, root = tmp_path / "topic", str(tmp_path / "out")
+    users = [dict(BASE, user_id=u, order_number=n) for u in range(300) for n in (1, 2)]
+
+    def ingest(part, events_):
+        messages = _messages(spark, [json.dumps(e).encode() for e in events_], start=part * 1000)
+        messages.withColumnRenamed("timestampType", "timestamp_type").coalesce(1).write.parquet(str(source / f"part{part}"))
         order_stream.ingest_orders(spark, order_stream.StreamSource("parquet", str(source) + "/*"), root)
-    state = order_stream.read_customer_state(spark, root).first()
-    assert (state.order_count, state.last_order_number, float(state.gap_sum), state.gap_count) == (4, 4, 22.0, 3)
-    assert spark.read.parquet(order_stream.snapshot_path(root)).select("as_of").distinct().count() == 2
+        return order_stream.committed_batch(spark, root)
+
+    first = ingest(0, users)
+    second = ingest(1, [dict(BASE, user_id=7, order_number=9)])
+    assert sum(a != b for a, b in zip(first.copies, second.copies)) == 1
+    state = {r.user_id: r for r in order_stream.read_customer_state(spark, root).collect()}
+    assert len(state) == 300 and (state[7].order_count, state[7].last_order_number) == (3, 9)
+    assert all(r.order_count == 2 for u, r in state.items() if u != 7)
+    assert len({r.updated_at for r in state.values()}) == 2
+
+
+def test_batch_run_again_changes_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    writer = order_stream._batch_writer(spark, root, 4)
+    batches = [events.validate_order_events(_messages(spark, values, start=10 * i))
+               for i, values in enumerate([[_event(1, 3), b"{bad"], [_event(2, 5)]])]
+    writer(batches[0], 0)
+    # A batch stopped before its commit leaves its state and letters behind; readers do not see them.
+    order_stream.merge_state(spark, root, events.running_customer_state(events.accepted_events(batches[1])),
+                             order_stream.committed_batch(spark, root).copies)
+    events.dead_letters(batches[0]).write.parquet(f"{order_stream.dead_letter_path(root)}/batch_id=1")
+    assert order_stream.read_customer_state(spark, root).first().order_count == 1
+    assert order_stream.read_dead_letters(spark, root).count() == 1
+    for _ in range(2):
+        writer(batches[1], 1)
+        state = order_stream.read_customer_state(spark, root).first()
+        assert (state.order_count, float(state.gap_sum)) == (2, 8.0)
+        assert order_stream.read_dead_letters(spark, root).count() == 1
+    assert [tuple(r) for r in order_stream.read_progress(spark, root).orderBy("batch_id").collect()] == [
+        (0, 1, 1, 1, 1), (1, 1, 0, 2, 1)]
+
+
+def test_progress_grows_batch_by_batch(spark, small_dir, tmp_path):
+    from ordertide.plans import events as plans
+    total = plans.ingest_counts(spark, small_dir).first()
+    for _ in range(2):  # the second run finds nothing new
+        rows = plans.ingest_progress(spark, small_dir, str(tmp_path), batches=3).orderBy("batch_id").collect()
+        assert len(rows) == 3
+        for i, r in enumerate(rows):
+            assert r.total_accepted == sum(x.accepted for x in rows[:i + 1])
+            assert r.total_rejected == sum(x.rejected for x in rows[:i + 1])
+        assert (rows[-1].total_accepted, rows[-1].total_rejected) == tuple(total)
 
 
 def test_pretty_printed_and_padded_messages_are_valid(spark):

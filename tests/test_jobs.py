@@ -1,12 +1,14 @@
 """End-to-end jobs: warehouse build, segment refresh and topic export."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators import quality
 from ordertide.plans import events, warehouse
+from ordertide.sources import store
 from ordertide.sources.tables import read_table
 from ordertide.streaming import order_stream
 
@@ -14,14 +16,14 @@ from ordertide.streaming import order_stream
 def test_build_warehouse_counts_match_the_queries(spark, small_dir, tmp_path):
     inputs = {name: read_table(spark, small_dir, name) for name in warehouse.RAW_TABLES.values()}
     counts = {r.table_name: r.row_count
-              for r in warehouse.build_warehouse_at(spark, inputs, str(tmp_path)).collect()}
+              for r in warehouse.build_warehouse_at(inputs, str(tmp_path)).collect()}
     assert counts["orders"] == inputs["shop_orders"].count()
     assert counts["order_products_prior"] == inputs["order_lines_prior"].count()
     assert counts["fact_order_line"] == warehouse.fact_order_line(spark, small_dir).count()
     assert counts["churn_dataset"] == warehouse.churn_dataset(spark, small_dir).count()
     assert counts["dim_time"] == warehouse.dim_time(spark, small_dir).count()
     again = {r.table_name: r.row_count
-             for r in warehouse.build_warehouse_at(spark, inputs, str(tmp_path)).collect()}
+             for r in warehouse.build_warehouse_at(inputs, str(tmp_path)).collect()}
     assert again == counts
 
 
@@ -29,26 +31,28 @@ def test_build_warehouse_fails_on_a_repeated_product(spark, small_dir, tmp_path)
     inputs = {name: read_table(spark, small_dir, name) for name in warehouse.RAW_TABLES.values()}
     inputs["products"] = inputs["products"].unionByName(inputs["products"].limit(1))
     with pytest.raises(quality.QualityError):
-        warehouse.build_warehouse_at(spark, inputs, str(tmp_path)).collect()
+        warehouse.build_warehouse_at(inputs, str(tmp_path)).collect()
     assert not (tmp_path / "mart" / "fact_order_line").exists()
 
 
-def test_refresh_segments_replaces_or_keeps_the_snapshot(spark, small_dir, tmp_path):
+def test_refresh_segments_replaces_or_keeps_the_snapshot(spark, small_dir, tmp_path, monkeypatch):
     root = str(tmp_path)
     order_stream.ingest_orders(spark, events.topic_source(small_dir), root)
+    events.refresh_segments_at(spark, root)
     first = events.refresh_segments_at(spark, root)
     expected = {r.segment: r.customer_count for r in events.segment_summary(spark, small_dir).collect()}
     assert {r.segment: r.customer_count for r in first.collect()} == expected
     assert first.select("computed_at").distinct().count() == 1
     # A state with a negative gap sum fails the gate and leaves the snapshot alone.
-    bad = (order_stream.read_customer_state(spark, root).limit(1)
-           .withColumn("gap_sum", F.lit(-1).cast("decimal(28,6)")).drop("updated_at")
-           .withColumn("updated_at", F.current_timestamp()))
-    bad.write.mode("overwrite").parquet(f"{order_stream.state_path(root)}/batch_id=999")
+    monkeypatch.setattr(order_stream, "read_customer_state", lambda *_: spark.createDataFrame(
+        [(1, 2, 2, Decimal(-1), 1, None)], order_stream.STATE_SCHEMA))
     with pytest.raises(quality.QualityError):
         events.refresh_segments_at(spark, root)
-    kept = spark.read.parquet(f"{root}/stream/segment_summary")
+    kept = store.read_stored(spark, root, "stream", "segment_summary")
     assert {r.segment: r.customer_count for r in kept.collect()} == expected
+    # No earlier snapshot stays behind.
+    files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/stream/segment_summary/copy_*")
+    assert files.count() == len(expected)
 
 
 def test_published_messages_keep_each_users_order(spark, small_dir, tmp_path):

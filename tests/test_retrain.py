@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ordertide.operators.features import FEATURES
+from ordertide.operators.model import load_model
 from ordertide.plans.modeling import TrainingSettings, retrain_and_promote_at
 
 
@@ -44,7 +45,7 @@ def test_missing_champion_promotes_and_records(spark, tmp_path, dataset):
     root = str(tmp_path)
     out = retrain_and_promote_at(spark, dataset, _registry(spark, [{"recall": 0.5}]), root, settings=SMALL).first()
     assert out.decision == "promoted" and out.auc_champion is None
-    assert (tmp_path / "models" / "churn" / "model").exists()
+    assert load_model(spark, f"{root}/models/churn")[2]["auc"] == round(out.auc_challenger, 4)
     record = spark.read.parquet(f"{root}/models/registry").first()
     assert record.version_id == 2 and json.loads(record.metrics)["auc"] == round(out.auc_challenger, 4)
     log = spark.read.option("header", True).csv(f"{root}/models/decision_log").first()

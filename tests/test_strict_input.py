@@ -72,6 +72,23 @@ def test_failed_write_keeps_the_table(spark, tmp_path):
     assert store.read_stored(spark, root, "mart", "t").count() == 7
 
 
+def test_unfinished_version_is_never_read_and_old_ones_go(spark, tmp_path):
+    root = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        store.read_stored(spark, root, "mart", "t")
+    for n in range(1, 11):
+        # Each version is made from the one before it.
+        rows = spark.range(1) if n == 1 else store.read_stored(spark, root, "mart", "t").union(spark.range(1))
+        assert store.refresh_table(rows, root, "mart", "t").count() == n
+    assert len(list(tmp_path.glob("mart/t/copy_*"))) == 2
+    # A write that was stopped after some of its files, before its commit.
+    spark.range(4).write.mode("overwrite").parquet(f"{root}/mart/t/copy_a")
+    assert store.read_stored(spark, root, "mart", "t").count() == 10
+    store.empty_previous(spark, root, "mart", "t")
+    assert spark.read.parquet(f"{root}/mart/t/copy_a").count() == 0
+    assert store.read_stored(spark, root, "mart", "t").count() == 10
+
+
 def test_lost_offsets_stop_the_stream():
     class Reader:
         def __getattr__(self, name):

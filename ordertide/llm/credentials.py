@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +66,11 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     if DIGIT.search(text):
-        known = [(a, b) for a, _, b, _ in found]
+        known = sorted((a, b) for a, _, b, _ in found)
+        starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
+        # Of the spans that start before a token's end, the one reaching farthest tells whether any overlaps it.
         found += [(m.start(), 3, m.end(), m[0]) for m in BARE.finditer(text)
-                  if looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in known)]
+                  if reach[bisect_left(starts, m.end())] <= m.start() and looks_random(m[0])]
     return sorted(found)
 
 

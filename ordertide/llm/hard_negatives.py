@@ -24,13 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.inner_products import inner_products, largest, scaled_vectors
+from ordertide.llm.inner_products import (QUERY_BLOCK, VECTOR_BLOCK, blocks_for, column_of, inner_products, largest,
+                                          pairs_of_blocks, scaled_vectors)
 
-ANCHOR_BLOCK = 512
-VECTOR_BLOCK = 8192
 LEAF = 128
 CHILDREN = 8
-MOST_TASKS = 10_000
 
 
 def tiles(vectors: np.ndarray, rows: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
@@ -118,13 +116,6 @@ class BoxTree:
         return ids, scores
 
 
-def _table(column: pa.ListScalar) -> tuple[np.ndarray, ...]:
-    """Ids, labels and components of a list of vectors."""
-    rows = column.values
-    ids, labels = (rows.field(name).to_numpy(zero_copy_only=False) for name in ("vec_id", "label"))
-    return ids, labels, rows.field("scaled").flatten().to_numpy().reshape(len(ids), -1)
-
-
 def _search(batches: Iterator[pa.RecordBatch], k: int, window: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
     """Best rows of one block of vectors for one block of anchors, per row of the input.
 
@@ -132,10 +123,9 @@ def _search(batches: Iterator[pa.RecordBatch], k: int, window: tuple[int, int] |
     another one, and score within these percentages of each of its positives.
     """
     for batch in batches:
-        for anchors, vectors in zip(batch.column("anchors"), batch.column("vectors")):
-            anchor_ids, anchor_labels, queries = _table(anchors)
-            ids, labels, data = _table(vectors)
-            tree = BoxTree(data, labels, ids)
+        for anchors, vectors in zip(batch.column("queries"), batch.column("vectors")):
+            anchor_ids, anchor_labels, queries = (column_of(anchors, c) for c in ("vec_id", "label", "scaled"))
+            tree = BoxTree(*(column_of(vectors, c) for c in ("scaled", "label", "vec_id")))
             below, above = tree.intervals(queries)
             found = []
             for row, (anchor, label, query) in enumerate(zip(anchor_ids, anchor_labels, queries)):
@@ -182,30 +172,17 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int
     usable = scaled_vectors(vectors.where("label is not null"), scale, F.col("label").cast("long").alias("label"),
                             F.coalesce(is_anchor, F.lit(False)).alias("asks"))
     anchors = usable.where("asks").dropDuplicates(["vec_id"])
-    anchor_blocks = -(-anchors.count() // ANCHOR_BLOCK) or 1
-    vector_blocks = -(-usable.count() // VECTOR_BLOCK) or 1
-    pair = ["length", "anchor_block", "vector_block"]
-
-    def dealt(rows: DataFrame, name: str, own: int, other_name: str, other: int, *more: str) -> DataFrame:
-        """Rows gathered in ``own`` blocks, each repeated for every block of the other side."""
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own))
-        return (rows.groupBy("length", block.alias(f"{name}_block"))
-                .agg(F.collect_list(F.struct("vec_id", "label", "scaled", *more)).alias(f"{name}s"))
-                .withColumn(f"{other_name}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))))
-                # A fixed number of tasks: the blocks are small, the work on them is not.
-                .repartition(min(anchor_blocks * vector_blocks, MOST_TASKS), *pair))
-
-    def best(asking: DataFrame, k: int, bounds: tuple[int, int] | None, *more: str) -> DataFrame:
-        meetings = (dealt(asking, "anchor", anchor_blocks, "vector", vector_blocks, *more)
-                    .join(dealt(usable, "vector", vector_blocks, "anchor", anchor_blocks), pair))
+    n_blocks = blocks_for(anchors.count(), QUERY_BLOCK), blocks_for(usable.count(), VECTOR_BLOCK)
+
+    def best(asking: DataFrame, k: int, bounds: tuple[int, int] | None) -> DataFrame:
         first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-        return (meetings.select("anchors", "vectors")
+        return (pairs_of_blocks(asking, usable, *n_blocks)
                 .mapInArrow(lambda batches: _search(batches, k, bounds),
                             "anchor_id long, positive_id long, positive_score long, vec_id long, score long")
                 .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k))
 
     positives = (best(anchors, n_positives, None).groupBy(F.col("anchor_id").alias("vec_id"))
                  .agg(F.collect_set(F.struct("vec_id", "score")).alias("positives")))
-    return best(anchors.join(positives, "vec_id"), n_negatives, window, "positives").select(
+    return best(anchors.join(positives, "vec_id"), n_negatives, window).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))

@@ -20,93 +20,99 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertide.llm.inner_products import (EXACT, QUERY_BLOCK, VECTOR_BLOCK, blocks_for, column_of, inner_products,
+                                          largest, pairs_of_blocks, scaled_vectors)
 from ordertide.llm.tables import read_corpus
 
-QUERY_BLOCK = 512
-VECTOR_BLOCK = 4096
-DIMENSIONS_AT_ONCE = 8
-
-#: Scaled components beyond this count as this, which keeps sums in 64 bits.
-LARGEST_COMPONENT = 1 << 26
+DIMENSIONS_AT_ONCE = 16
 
 
 def best_matches(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray,
                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query row the ids and scores of its ``k`` best vectors, itself left out.
 
-    ``vectors`` has one row per dimension; both hold 64-bit integers.  Ties go
-    to the smaller id.
+    ``vectors`` has one row per dimension; both hold whole numbers as doubles,
+    small enough that their inner products are exact.  Ties go to the smaller id.
     """
     size = len(vectors)
     steps = [*range(0, size, DIMENSIONS_AT_ONCE), size]
 
     def rest(x: np.ndarray) -> list[np.ndarray]:
-        energy = np.concatenate([np.cumsum(x[::-1].astype(float) ** 2, 0)[::-1], np.zeros((1, x.shape[1]))])
+        energy = np.concatenate([np.cumsum(x[::-1] ** 2, 0)[::-1], np.zeros((1, x.shape[1]))])
         return [np.sqrt(energy[s]) for s in steps]
 
     vector_rest, query_rest = rest(vectors), rest(queries.T)
+    begun = queries[:, :steps[1]] @ vectors[:steps[1]]
     for row, query in enumerate(queries):
-        left = np.flatnonzero(ids != query_ids[row])
-        part, columns = np.zeros(len(left), np.int64), vectors[:, left]
-        floor = -np.inf
+        left, part, columns = np.arange(len(ids)), begun[row], vectors
+        part[ids == query_ids[row]] = -np.inf
         for step, (begin, end) in enumerate(zip(steps, steps[1:]), 1):
-            part = part + query[begin:end] @ columns[begin:end]
+            if begin:
+                part = part + query[begin:end] @ columns[begin:end]
+            if end == size or len(left) <= k:
+                continue
             open_ = query_rest[step][row] * vector_rest[step][left] * (1 + 1e-9)
-            if len(left) > k:
-                floor = max(floor, np.partition(part - open_, len(left) - k)[len(left) - k])
-                stays = part + open_ >= floor - 1e-9 * abs(floor)
-                if not stays.all():
-                    left, part = left[stays], part[stays]
-                    if end < size:
-                        columns = columns[:, stays]
+            floor = np.partition(part - open_, len(left) - k)[len(left) - k]
+            stays = part + open_ >= floor - 1e-9 * abs(floor) if np.isfinite(floor) else part > -np.inf
+            # Moving columns together costs about as much as going on with a few too many.
+            if 2 * np.count_nonzero(stays) < len(left):
+                left, part, columns = left[stays], part[stays], columns[:, stays]
+        left, part = left[part > -np.inf], part[part > -np.inf]
+        if len(left) > k:
+            good = part >= np.partition(part, len(left) - k)[len(left) - k]
+            left, part = left[good], part[good]
         best = np.lexsort((ids[left], -part))[:k]
-        yield row, ids[left[best]], part[best]
+        yield row, ids[left[best]], part[best].astype(np.int64)
+
+
+def block_matches(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray,
+                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As ``best_matches`` for rows of any size; a query can come twice, with ``k`` of its matches each time.
+
+    Vectors and queries with components too large for exact doubles are compared on their own.
+    """
+    size = largest(vectors)
+    limit = np.sqrt(EXACT / vectors.shape[1])
+    small, small_query = size < limit, largest(queries) < limit
+    if small.any() and small_query.any():
+        rows = np.flatnonzero(small_query)
+        for row, found, score in best_matches(queries[rows], np.ascontiguousarray(vectors[small].T), query_ids[rows],
+                                              ids[small], k):
+            yield rows[row], found, score
+    for row in range(len(queries)):
+        others = np.flatnonzero((~small | ~small_query[row]) & (ids != query_ids[row]))
+        if len(others):
+            score = inner_products(vectors[others], size[others], queries[row])
+            best = np.lexsort((ids[others], -score))[:k]
+            yield row, ids[others[best]], score[best]
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """The ``k`` best matches of every query among all vectors but itself.
 
     ``vectors`` needs ``vec_id`` and ``embedding``.  Components become
-    ``floor(scale * x)``; the score is their inner product.  Returns
-    ``query_id, rank, vec_id, score``, ties to the smaller id.  A vector that is
-    NULL or empty, or holds a NULL, NaN or infinity, neither asks nor matches;
-    vectors match only those of their own length.  Components over 2^26 after
-    scaling count as 2^26.  Repeated rows match once for each row, and a query
-    row that is repeated gives its matches once.
+    ``floor(scale * x)``; the score is their inner product, and one that does not
+    fit 64 bits is an error.  Returns ``query_id, rank, vec_id, score``, ties to
+    the smaller id.  A vector that is NULL or empty, or holds a NULL, NaN or
+    infinity, neither asks nor matches, nor does one without an id; vectors match
+    only those of their own length.  Repeated rows match once for each row, and a
+    query row that is repeated gives its matches once.
     """
-    limit = float(LARGEST_COMPONENT)
-    scaled = F.transform("embedding", lambda x: F.greatest(F.lit(-limit), F.least(
-        F.lit(limit), F.floor(x.cast("double") * scale).cast("double"))).cast("int"))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = (vectors.where("embedding is not null and size(embedding) > 0").where(usable)
-             .select("vec_id", F.size("embedding").alias("length"), scaled.alias("scaled"), is_query.alias("asks")))
+    whole = scaled_vectors(vectors, scale, F.coalesce(is_query, F.lit(False)).alias("asks"))
     queries = whole.where("asks").dropDuplicates(["vec_id"])
-    n_queries, n_vectors = queries.count(), whole.count()
-    query_blocks, vector_blocks = -(-n_queries // QUERY_BLOCK) or 1, -(-n_vectors // VECTOR_BLOCK) or 1
-    place = F.xxhash64("vec_id")
-    asked = (queries.groupBy("length", F.pmod(place, F.lit(query_blocks)).alias("query_block"))
-             .agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("scaled").alias("query_data")))
-    blocks = (whole.groupBy("length", F.pmod(place, F.lit(vector_blocks)).alias("vector_block"))
-              .agg(F.collect_list("vec_id").alias("ids"), F.collect_list("scaled").alias("data"))
-              .withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long")))))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, query_ids, data, query_data = (
-                    batch.column(c)[i].values for c in ("ids", "query_ids", "data", "query_data"))
-                length = batch.column("length")[i].as_py()
-                vertical = np.ascontiguousarray(data.flatten().to_numpy().reshape(-1, length).T, np.int64)
-                asking = query_data.flatten().to_numpy().reshape(-1, length).astype(np.int64)
-                asking_ids = query_ids.to_numpy()
-                found = [(np.full(len(a), asking_ids[row]), a, b) for row, a, b in best_matches(
-                    asking, vertical, asking_ids, ids.to_numpy(), k)]
-                yield pa.RecordBatch.from_pydict(dict(zip(
-                    ("query_id", "vec_id", "score"), (np.concatenate(x) for x in zip(*found)))))
+            for asking, block in zip(batch.column("queries"), batch.column("vectors")):
+                query_ids = column_of(asking, "vec_id")
+                found = [(np.full(len(ids), query_ids[row]), ids, score) for row, ids, score in block_matches(
+                    column_of(asking, "scaled"), column_of(block, "scaled"), query_ids, column_of(block, "vec_id"), k)]
+                if found:
+                    yield pa.RecordBatch.from_pydict(dict(zip(
+                        ("query_id", "vec_id", "score"), (np.concatenate(c) for c in zip(*found)))))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (blocks.join(asked, ["length", "query_block"])
-            .select("length", "ids", "data", "query_ids", "query_data")
+    return (pairs_of_blocks(queries, whole, blocks_for(queries.count(), QUERY_BLOCK), blocks_for(whole.count(), VECTOR_BLOCK))
             .mapInArrow(match, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

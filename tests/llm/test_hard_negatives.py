@@ -41,7 +41,7 @@ def rows():
 
 @pytest.mark.parametrize("sizes", [(512, 8192, 128), (16, 50, 4)])
 def test_hard_negatives_equal_brute_force(spark, rows, monkeypatch, sizes):
-    for name, size in zip(("ANCHOR_BLOCK", "VECTOR_BLOCK"), sizes):
+    for name, size in zip(("QUERY_BLOCK", "VECTOR_BLOCK"), sizes):
         monkeypatch.setattr(hard_negatives, name, size)
     monkeypatch.setattr(hard_negatives.tiles, "__defaults__", (sizes[2],))
     vectors = spark.createDataFrame(rows, SCHEMA).repartition(3)

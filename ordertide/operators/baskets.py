@@ -37,3 +37,30 @@ def product_companions(baskets: DataFrame, k: int = 5) -> DataFrame:
     order = Window.partitionBy("product_id").orderBy(F.desc("overlap"), "companion_id")
     return (both_ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("product_id", "rank", "companion_id", "orders_together", "overlap"))
+
+
+def repurchase_intervals(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Days until customers buy a product again: ``customers``, ``intervals`` and ``median_days`` per product.
+
+    An interval runs from one order with the product to the customer's next one
+    with it, and adds up the gaps of all orders in between; with an unknown gap
+    among them it is left out.  Repeated order rows and lines change nothing.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("order_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("days_since_prior_order")
+    numbers = (orders.select("order_id", "user_id", "order_number", "days_since_prior_order").distinct()
+               .groupBy("user_id", "order_number")
+               .agg(F.coalesce(F.sum(gap), F.lit(0)).alias("days"), F.count_if(gap.isNull()).alias("unknown"),
+                    F.collect_set("order_id").alias("order_ids"))
+               .select(F.explode("order_ids").alias("order_id"), "user_id", "order_number", F.struct(
+                   F.sum("days").over(so_far).alias("days"), F.sum("unknown").over(so_far).alias("unknown")).alias("at")))
+    known = products.select("product_id").where("product_id is not null").distinct()
+    bought = (lines.select("order_id", "product_id").distinct().join(known, "product_id").join(numbers, "order_id")
+              .select("user_id", "product_id", "order_number", "at").distinct())
+    before = F.lag("at").over(Window.partitionBy("user_id", "product_id").orderBy("order_number"))
+    return (bought.withColumn("before", before).where("before is not null and before.unknown = at.unknown")
+            .groupBy("product_id", "user_id", (F.col("at.days") - F.col("before.days")).cast("double").alias("days"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("product_id")
+            .agg(F.count_distinct("user_id").alias("customers"), F.sum("n").alias("intervals"),
+                 F.percentile("days", 0.5, "n").alias("median_days")))

@@ -16,9 +16,11 @@ after them is a table of at most ``features x bins`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.session import checkpoint_root
+
 SHARE_FLOOR = 1e-6
 MODERATE, STRONG = 0.10, 0.25
 STABLE_STATUS, MODERATE_STATUS, STRONG_STATUS = "stable", "moderate", "strong"
@@ -52,14 +54,37 @@ def _probabilities(n_bins: int):
 def quantile_cuts(baseline: DataFrame, n_bins: int = 10) -> DataFrame:
     """Exact interpolated quantile edges per feature of a long baseline.
 
-    ``percentile`` keeps a count per distinct value, so memory grows with
-    the number of distinct values of a feature, not with rows: right for
-    the rounded churn features; use ``approx_quantile_cuts`` otherwise.
+    Distinct values with their counts are sorted into ranges, each a task of its own.
+    From the rows per range follows the rank at which a range starts, so every
+    range finds the values at the wanted ranks by itself.
     """
-    q = (baseline.groupBy("feature")
-         .agg(F.percentile("value", _probabilities(n_bins)).alias("q"))
-         .select("feature", F.transform("q", lambda x: F.round(x, CUT_PLACES)).alias("q")))
-    return _cut_rows(q)
+    spark = baseline.sparkSession
+    checkpoint_root(spark)
+    # With their number given, the ranges are the same wherever the plan reads them.
+    ranges = (baseline.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "feature", "value")
+              .withColumn("range", F.spark_partition_id()))
+    feature = Window.partitionBy("feature")
+    earlier = feature.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per feature and range.
+    starts = (ranges.groupBy("feature", "range").agg(F.sum("n").alias("size"))
+              .select("feature", "range", F.sum("size").over(feature).alias("total"),
+                      F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")))
+    up_to = F.sum("n").over(Window.partitionBy("feature", "range").orderBy("value"))
+    ranked = (ranges.withColumn("up_to", up_to).join(F.broadcast(starts), ["feature", "range"])
+              .select("feature", "value", (F.col("start") + F.col("up_to")).alias("end"), "n",
+                      (F.col("total") - 1).alias("last")))
+
+    def weight(k):
+        """What a value adds to edge ``k``, which lies between the values at two neighbouring ranks."""
+        low, over = F.floor(F.col("last") * k / n_bins), F.pmod(F.col("last") * k, F.lit(n_bins)) / n_bins
+        holds = [(r >= F.col("end") - F.col("n")) & (r < F.col("end")) for r in (low, low + 1)]
+        return F.when(holds[0], 1 - over).otherwise(0.0) + F.when(holds[1], over).otherwise(0.0)
+
+    edges = ranked.groupBy("feature").agg(*[
+        F.sum(F.when(weight(k) > 0, weight(k) * F.col("value"))).alias(f"q{k}") for k in range(n_bins + 1)])
+    return _cut_rows(edges.select("feature", F.array(
+        *[F.round(f"q{k}", CUT_PLACES) for k in range(n_bins + 1)]).alias("q")).checkpoint())
 
 
 def approx_quantile_cuts(baseline: DataFrame, n_bins: int = 10,

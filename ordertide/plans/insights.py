@@ -113,6 +113,11 @@ def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_companions(baskets.distinct_baskets(_lines(spark, data_dir), orders, products))
 
 
+def repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until customers buy a product again, to set the delivery interval of its subscription."""
+    return baskets.repurchase_intervals(_lines(spark, data_dir), *_tables(spark, data_dir, "shop_orders", "products"))
+
+
 def score_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds that requests waited for the streamed scorer, per batch."""
     return scoring.request_latency(*_tables(spark, data_dir, "score_log", "score_requests"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -237,6 +238,40 @@ def explain_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_losses(spark, test, path)
 
 
+def calibrate(spark: SparkSession, test: DataFrame, model_path: str) -> DataFrame:
+    """Correct the saved model's probabilities to the churn rates among ``test`` rows.
+
+    The correction never falls as the probability rises and is the closest such one
+    by squared error.  It is stored with the model version that it corrects.
+    """
+    version = forest.current_version(spark, model_path)
+    model, order = forest.load_version(model_path, version)
+    scored = scoring.churn_probability(model, test.select(LABEL, *[F.col(c).cast("double").alias(c) for c in order]))
+    rates = (scored.groupBy(F.col("churn_probability").alias("probability"))
+             .agg(F.count(F.lit(1)).alias("row_count"), F.sum(LABEL).alias("churned"))
+             .withColumns({"rate": F.col("churned") / F.col("row_count"), "weight": F.col("row_count").cast("double")})
+             .checkpoint())
+    correction = IsotonicRegression(featuresCol="probability", labelCol="rate", weightCol="weight",
+                                    predictionCol="calibrated").fit(rates)
+    correction.write().overwrite().save(f"{model_path}/calibration/version={version}")
+    return correction.transform(rates).select("probability", "row_count", "churned", "calibrated")
+
+
+def load_calibration(spark: SparkSession, model_path: str) -> IsotonicRegressionModel:
+    """The stored correction of the model in charge; it turns ``probability`` into ``calibrated``."""
+    return IsotonicRegressionModel.load(f"{model_path}/calibration/version={forest.current_version(spark, model_path)}")
+
+
+def calibrate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of the saved model beside the churn rates really seen on its hold-out.
+
+    Training on balanced classes inflates them.
+    """
+    path = saved_model_path(spark, data_dir)
+    _, test = split_dataset(_dataset(spark, data_dir), TrainingSettings())
+    return calibrate(spark, test, path)
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the dataset with the saved model and again with a fresh load of it.
 

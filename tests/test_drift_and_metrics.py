@@ -37,6 +37,14 @@ def test_cuts_are_interpolated_and_opened(spark):
     assert edges[1:-1] == pytest.approx([1.9, 2.8, 3.7, 4.6, 5.5, 6.4, 7.3, 8.2, 9.1])
 
 
+def test_cuts_over_many_ranges_equal_exact_percentiles(spark):
+    rows = spark.range(5000).selectExpr("stack(2, 'even', id * 1.5D, 'tied', floor(sqrt(id % 900)) - 3.25D) as (feature, value)")
+    cuts = drift.quantile_cuts(rows, 7).collect()
+    for r in rows.groupBy("feature").agg(F.percentile("value", F.array(*[F.lit(k / 7) for k in range(8)])).alias("q")).collect():
+        found = [c.edge for c in sorted(cuts, key=lambda c: c.edge_index) if c.feature == r.feature]
+        assert found[1:-1] == pytest.approx(sorted(set(r.q))[1:-1])
+
+
 def test_status_thresholds_and_verdict(spark):
     df = spark.createDataFrame([("a", 0.10), ("b", 0.1001), ("c", 0.25), ("d", 0.2501)],
                                "feature string, psi double")

@@ -45,6 +45,6 @@ def test_first_baskets_count_each_customer_once(spark, small_dir):
 def test_one_period_gives_the_overall_drift(spark, small_dir, monkeypatch):
     by_day = insights.drift_by_period(spark, small_dir).toPandas()
     assert (by_day.psi >= 0).all() and by_day.groupby("day").size().eq(5).all()
-    monkeypatch.setattr(insights.F, "to_date", lambda c: insights.F.lit("one day"))
+    monkeypatch.setattr(insights, "utc_day", lambda c: insights.F.lit("one day"))
     whole = {r.feature: r.psi for r in insights.drift_by_period(spark, small_dir).collect()}
     assert whole == pytest.approx({r.feature: r.psi for r in monitoring.feature_psi(spark, small_dir).collect()})

@@ -54,7 +54,8 @@ def test_cap_sample_is_exact_and_repeatable(labelled):
     assert capped.join(everything, labelled.columns, "left_anti").count() == 0
 
 
-def test_nearest_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("cell_points", [2, 8, 1000])
+def test_nearest_neighbours_match_brute_force(spark, cell_points):
     rng = np.random.default_rng(3)
     pts = np.round(rng.random((120, 2)) * 10, 1)
     pts = np.vstack([pts, pts[:5]])  # copies are neighbours at distance 0
@@ -62,7 +63,7 @@ def test_nearest_neighbours_match_brute_force(spark):
     points = df.groupBy("a", "b").agg(F.count(F.lit(1)).alias("m")).withColumn(
         "pid", F.to_json(F.struct("a", "b")))
     got = {r.pid: [(n.a, n.b) for n in r.neighbours]
-           for r in smote.nearest_neighbours(points, FEATS, 4, 0.3).collect()}
+           for r in smote.nearest_neighbours(points, FEATS, 4, cell_points).collect()}
     assert len(got) == len({(x, y) for x, y in pts})
     for pid, neigh in got.items():
         import json
@@ -73,6 +74,18 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert np.allclose(mine, d)
 
 
+def test_points_compared_do_not_become_more_with_the_data(spark):
+    """A dense cluster and a wide one, so that one cell size would not suit both."""
+    def pairs_per_point(n):
+        rng = np.random.default_rng(n)
+        at = np.vstack([rng.normal(0, 0.01, (n // 2, 2)), rng.normal(5, 3, (n // 2, 2))])
+        points = spark.createDataFrame([(str(i), float(x), float(y), 1) for i, (x, y) in enumerate(at)],
+                                       "pid string, a double, b double, m long")
+        return smote.candidate_pairs(points.checkpoint(), FEATS, 5).count() / n
+
+    assert pairs_per_point(8000) < 1.3 * pairs_per_point(1000) < 200
+
+
 def test_smote_balances_and_interpolates(spark, labelled):
     train = labelled.select("user_id", "a", "b", "churn")
     out = smote.smote_oversample(train, FEATS, "churn", k=5, seed=42)

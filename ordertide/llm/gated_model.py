@@ -33,7 +33,7 @@ from ordertide.session import checkpoint_root
 ENDINGS = 32
 GROUPS = 16
 GROUP_WORDS = 64
-STATE = 12
+STATE = 16
 #: Steps that gradients reach back, and sequences that train side by side.
 WINDOW = 16
 LANES = 512

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_corpus
+from ordertide.llm.tables import join_hot_keys, read_corpus
 from ordertide.llm.texts import mix, prefix_hash, slices, span_hash, utf8, words
+from ordertide.session import checkpoint_root
 
 #: Sentences and words that a run has at least.
 RUNS = ((3, 8), (1, 20))
@@ -96,10 +97,11 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     """
     runs = documents.select("doc_id", "text").where("text is not null").mapInArrow(
         _runs, "run long, doc_id long, sentence int, sentences int, again boolean")
+    checkpoint_root(documents.sparkSession)
     first = (runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                                     F.max("again").alias("again"))
-             .where("first_id < last_id or again").select("run", "first_id"))
-    return (runs.join(first, "run").where("again or doc_id > first_id")
+                                     F.max("again").alias("again"), F.count(F.lit(1)).alias("n"))
+             .where("first_id < last_id or again").select("run", "first_id", "n").checkpoint())
+    return (join_hot_keys(runs, first, "run").where("again or doc_id > first_id")
             .select("doc_id", "sentence", "sentences"))
 
 

@@ -32,3 +32,24 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
                .select(F.when(mark == F.col("first_mark"), F.col("own_id"))
                        .otherwise(F.xxhash64("own_id", "text")).alias("own_id"), "text", "row"))
     return rows.join(repeated, same_id, "left_anti").union(several)
+
+
+#: Keys that are broadcast on their own, at most.
+HOT_KEYS = 2000
+
+
+def join_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, in which no key gathers more than its share of rows in one task.
+
+    ``table`` has each key once, with the number ``n`` of its rows.  Keys that hold
+    more than one in ``HOT_KEYS`` of all counted rows cannot be more than that many,
+    so they are broadcast, and their rows are dealt to tasks by their content.
+    """
+    bound = (table.agg(F.sum("n")).first()[0] or 0) / HOT_KEYS
+    found = F.struct(*[c for c in table.columns if c not in (key, "n")])
+    hot = table.where(F.col("n") > bound).select(key, found.alias("hot_row"))
+    cold = table.where(F.col("n") <= bound).select(F.col(key).alias("dealt_by"), found.alias("cold_row"))
+    dealt_by = F.when(F.col("hot_row").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns))
+    return (rows.join(F.broadcast(hot), key, "left").withColumn("dealt_by", dealt_by).join(cold, "dealt_by", "left")
+            .withColumn("found", F.coalesce("hot_row", "cold_row")).where("found is not null")
+            .select(*rows.columns, "found.*"))

@@ -63,4 +63,4 @@ def repurchase_intervals(lines: DataFrame, orders: DataFrame, products: DataFram
             .agg(F.count(F.lit(1)).alias("n"))
             .groupBy("product_id")
             .agg(F.count_distinct("user_id").alias("customers"), F.sum("n").alias("intervals"),
-                 F.percentile("days", 0.5, "n").alias("median_days")))
+                 F.percentile("days", 0.5, F.col("n")).alias("median_days")))

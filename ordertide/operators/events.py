@@ -156,6 +156,35 @@ def dead_letters(validated: DataFrame) -> DataFrame:
                     F.col("timestamp").alias("received_at")))
 
 
+def _number_by_value(node: Column) -> Column:
+    """A JSON number, or text that writes one in digits, as a decimal; NULL for anything else."""
+    kind, text = F.schema_of_variant(node), F.try_variant_get(node, "$", "string")
+    number = kind.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    written = (kind == "STRING") & text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")
+    return F.when(number | written, text.try_cast("decimal(38,18)"))
+
+
+def recovered_events(letters: DataFrame) -> DataFrame:
+    """Dead letters that are valid once their numbers are read by value.
+
+    ``"7"``, ``"7.0"`` and ``7.0`` all count as 7; nothing else is repaired.
+    Returns ``partition, offset, user_id, order_number, gap``.
+    """
+    event = F.try_parse_json("payload")
+    fields = (letters.where(F.col("reason") != UNREADABLE_JSON).select("partition", "offset", event.alias("event"))
+              .select("partition", "offset", *[F.try_variant_get("event", f"$.{field}", "variant").alias(name)
+                                               for name, field in (("user", "user_id"), ("number", "order_number"),
+                                                                   ("gap", "days_since_prior_order"))]))
+    no_gap = F.col("gap").isNull() | (F.schema_of_variant("gap") == "VOID")
+    values = fields.select("partition", "offset", *[_number_by_value(F.col(c)).alias(c) for c in ("user", "number", "gap")],
+                           F.coalesce(no_gap, F.lit(True)).alias("no_gap"))
+    whole = [F.col(c) == F.floor(c) for c in ("user", "number")]
+    return (values.where(reduce(and_, whole) & F.col("user").try_cast("bigint").isNotNull()
+                         & F.col("number").between(1, 2147483647) & (F.col("no_gap") | F.col("gap").between(0, 365)))
+            .select("partition", "offset", F.col("user").cast("bigint").alias("user_id"),
+                    F.col("number").cast("int").alias("order_number"), F.col("gap").cast(GAP_TYPE).alias("gap")))
+
+
 def running_customer_state(valid: DataFrame, gap: str = "gap") -> DataFrame:
     """Per user: events, highest order number, gap sum (0 if none), gap count.
 

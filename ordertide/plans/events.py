@@ -168,6 +168,13 @@ def refresh_segments(spark: SparkSession, data_dir: str, root: str | None = None
     return refresh_segments_at(spark, root)
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the topic, then recover rejected messages whose numbers were only written in another form."""
+    root = root or run_folder(spark, "replay")
+    stream.ingest_orders(spark, topic_source(data_dir), root)
+    return stream.replay_dead_letters(spark, root)
+
+
 def publish_order_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the order history as keyed messages to a file topic; return what was written."""
     root = root or run_folder(spark, "publish")

@@ -7,6 +7,7 @@ write tables do so below ``root``, or a fresh folder of the shared checkpoint ro
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from ordertide.operators import features as feat
 from ordertide.operators import mart
 from ordertide.operators import quality
 from ordertide.session import run_folder
-from ordertide.sources.store import load_raw_csv, read_stored, refresh_table
-from ordertide.sources.tables import read_table
+from ordertide.sources.store import is_noted, load_raw_csv, read_stored, refresh_table, stored_or_none
+from ordertide.sources.tables import SCHEMAS, read_table
 
 # Raw layer names of the six order-history inputs.
 RAW_TABLES = {"aisles": "aisles", "departments": "departments", "products": "products",
@@ -154,8 +155,11 @@ def load_raw(inputs: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     return {raw_name: refresh_table(inputs[source], root, "raw", raw_name) for raw_name, source in RAW_TABLES.items()}
 
 
-def derive_tables(raw: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write the mart and ML layers from the stored raw tables; returns the written tables by name."""
+def derive_tables(raw: dict[str, DataFrame], root: str, note: str = "") -> dict[str, DataFrame]:
+    """Write the mart and ML layers from the stored raw tables; returns the written tables by name.
+
+    A ``note`` is kept with each table's commit; the churn dataset comes last.
+    """
     orders = raw["orders"]
     dims = {"dim_product": mart.dim_product(raw["products"], raw["aisles"], raw["departments"]),
             "dim_customer": mart.dim_customer(orders),
@@ -163,8 +167,8 @@ def derive_tables(raw: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     quality.require_unique_keys(_dimension_keys(dims))
     lines = mart.all_order_lines(raw["order_products_prior"], raw["order_products_train"])
     facts = dims | {"fact_order_line": mart.fact_order_line(lines, orders)}
-    return {name: refresh_table(table, root, "mart", name) for name, table in facts.items()} | {
-        "churn_dataset": refresh_table(feat.churn_dataset(orders), root, "ml", "churn_dataset")}
+    return {name: refresh_table(table, root, "mart", name, note) for name, table in facts.items()} | {
+        "churn_dataset": refresh_table(feat.churn_dataset(orders), root, "ml", "churn_dataset", note)}
 
 
 def build_warehouse_at(inputs: dict[str, DataFrame], root: str) -> DataFrame:
@@ -187,6 +191,52 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None)
     return build_warehouse_at(inputs, root or run_folder(spark, "warehouse"))
 
 
+def _delivery_mark(delivery: dict[str, DataFrame]) -> str:
+    """A text that equal deliveries share, in whatever order their rows come."""
+    content = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
+    parts = [(name, *table.agg(F.count(F.lit(1)), content).first()) for name, table in sorted(delivery.items())]
+    return hashlib.md5(repr(parts).encode()).hexdigest()
+
+
+def update_warehouse(spark: SparkSession, delivery: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Add a delivery of any of the six inputs to the warehouse below ``root``; returns its tables by name.
+
+    A delivery that was loaded before changes nothing.  Every table's commit notes
+    the delivery, so an update that broke off goes on where it stopped and adds no
+    row twice.  Rows repeated within a delivery are kept.  The first delivery
+    builds the warehouse; the mart and ML layers are made anew each time.
+    """
+    mark, raw = _delivery_mark(delivery), {}
+    for name, source in RAW_TABLES.items():
+        table = stored_or_none(spark, root, "raw", name)
+        if table is None:
+            table = refresh_table(delivery.get(source, spark.createDataFrame([], SCHEMAS[source])), root, "raw", name, mark)
+        elif source in delivery and not is_noted(spark, root, "raw", name, mark):
+            table = refresh_table(table.unionByName(delivery[source]), root, "raw", name, mark)
+        raw[name] = table
+    if not is_noted(spark, root, "ml", "churn_dataset", mark):
+        return raw | derive_tables(raw, root, mark)
+    marts = ("dim_product", "dim_customer", "dim_time", "fact_order_line")
+    return raw | {name: read_stored(spark, root, "mart", name) for name in marts} | {
+        "churn_dataset": read_stored(spark, root, "ml", "churn_dataset")}
+
+
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table the rows ``removed`` and ``added`` between two versions, repeated rows counted each time."""
+    def changes(name: str) -> DataFrame:
+        columns = after[name].columns
+        sides = before[name].select(*columns, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionAll(
+            after[name].select(*columns, F.lit(0), F.lit(1)))
+        moved = F.col("_after") - F.col("_before")
+        per_row = sides.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+        return per_row.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(c) for n, c in (
+            (F.col("_before"), "rows_before"), (F.greatest(-moved, F.lit(0)), "removed"),
+            (F.greatest(moved, F.lit(0)), "added"), (F.col("_after"), "rows_after"))]
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, [changes(name) for name in after])
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read the six inputs with declared schemas, store them raw, report row counts."""
     inputs = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}

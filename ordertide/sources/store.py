@@ -48,23 +48,36 @@ def commit(spark: SparkSession, location: str, number: int, content: str) -> Non
      .coalesce(1).write.mode("append").json(f"{location}/commits"))
 
 
-def refresh_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+def _copy_in_use(spark: SparkSession, location: str) -> tuple[int, str]:
+    """Number of the latest commit and the copy that it names."""
+    number, content = last_commit(spark, location)
+    return number, content.split(" ")[0]
+
+
+def refresh_table(df: DataFrame, root: str, layer: str, name: str, note: str = "") -> DataFrame:
     """Replace a table whole and return its new version.
 
-    ``df`` may be made from the version in use.  If the write fails, that version stays.
+    ``df`` may be made from the version in use.  If the write fails, that version
+    stays.  A ``note`` is kept with the commit; ``is_noted`` finds it.
     """
     spark, location = df.sparkSession, table_location(root, layer, name)
-    number, used = last_commit(spark, location)
-    path = f"{location}/{COPIES[used == COPIES[0]]}"
-    df.write.mode("overwrite").parquet(path)
-    commit(spark, location, number + 1, path.rsplit("/", 1)[1])
-    return spark.read.parquet(path)
+    number, used = _copy_in_use(spark, location)
+    copy = COPIES[used == COPIES[0]]
+    df.write.mode("overwrite").parquet(f"{location}/{copy}")
+    commit(spark, location, number + 1, f"{copy} {note}".strip())
+    return spark.read.parquet(f"{location}/{copy}")
+
+
+def is_noted(spark: SparkSession, root: str, layer: str, name: str, note: str) -> bool:
+    """Whether any version of the table was committed with this note."""
+    commits = read_if_written(spark, f"{table_location(root, layer, name)}/commits", "content string", "json")
+    return commits is not None and not commits.where(F.substring_index("content", " ", -1) == note).isEmpty()
 
 
 def stored_or_none(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
     """The latest complete version of a table, or None before the first."""
     location = table_location(root, layer, name)
-    used = last_commit(spark, location)[1]
+    used = _copy_in_use(spark, location)[1]
     return spark.read.parquet(f"{location}/{used}") if used else None
 
 
@@ -79,7 +92,7 @@ def read_stored(spark: SparkSession, root: str, layer: str, name: str) -> DataFr
 def empty_previous(spark: SparkSession, root: str, layer: str, name: str) -> None:
     """Leave no rows in the copy that is not in use, for data that must not be kept."""
     location = table_location(root, layer, name)
-    used = last_commit(spark, location)[1]
+    used = _copy_in_use(spark, location)[1]
     spare = f"{location}/{COPIES[used == COPIES[0]]}"
     spark.read.parquet(f"{location}/{used}").limit(0).write.mode("overwrite").parquet(spare)
 

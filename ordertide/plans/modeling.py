@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ordertide.operators import metrics, registry, sampling, scoring
 from ordertide.operators import model as forest
 from ordertide.operators.features import FEATURES, LABEL, churn_dataset, complete_training_rows, customer_features
+from ordertide.operators.next_basket import predict_next_baskets
 from ordertide.operators.smote import smote_oversample as smote
 from ordertide.session import checkpoint_root, run_folder
 from ordertide.sources.store import read_if_written
@@ -371,3 +372,10 @@ def score_request_stream(spark: SparkSession, data_dir: str, root: str | None =
     source = table_path(data_dir, "score_requests")
     score_stream.score_requests(spark, source[:-1] + "[" + source[-1] + "]", path, root)
     return score_stream.read_scored(spark, root)
+
+
+def next_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of their earlier products customers will buy in their next order, to fill the next box."""
+    checkpoint_root(spark)
+    return predict_next_baskets(*[read_table(spark, data_dir, name) for name in (
+        "shop_orders", "order_lines_prior", "order_lines_train", "products")])

@@ -2,9 +2,10 @@
 
 A word's probability has two factors: its class given all words before, and
 the word given its class.  The classes of frequent words are small groups, and
-the recurrent state predicts the word within them too; all other words fall
-into classes by their endings, where the word's own count decides.  So every
-word has a probability, and the vocabulary is never cut.
+the recurrent state predicts the word within them too; a larger vocabulary gets
+more groups.  All other words fall into classes by their endings, where the
+word's own count decides.  So every word has a probability, and the vocabulary
+is never cut.
 
 Word counts cover all training documents and stay distributed.  The counts of
 the most frequent words, a table of fixed size, travel with the tasks; rarer
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,10 @@ from ordertide.llm.tables import read_corpus
 from ordertide.llm.texts import mix, slices, words
 from ordertide.session import checkpoint_root
 
-#: Classes of rare words, by ending; groups of frequent words, and words per group.
+#: Classes of rare words, by ending; words per group of frequent words, and groups at least.
 ENDINGS = 32
-GROUPS = 16
 GROUP_WORDS = 64
+LEAST_GROUPS = 16
 STATE = 16
 #: Steps that gradients reach back, and sequences that train side by side.
 WINDOW = 16
@@ -69,6 +70,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"word": word, "n": n})
 
 
+def group_count(distinct: int) -> int:
+    """Groups of words that the network tells apart: they grow with the cube root of the vocabulary."""
+    return max(LEAST_GROUPS, round(distinct ** (1 / 3) / 2))
+
+
 @dataclass
 class WordTable:
     """Counts of the frequent words, and totals over all words per class."""
@@ -81,25 +87,33 @@ class WordTable:
     class_tokens: np.ndarray
     class_distinct: np.ndarray
 
+    @property
+    def groups(self) -> int:
+        return group_count(self.distinct)
+
+    def grouped(self) -> WordTable:
+        """The same table with the words of the groups only: all that training needs."""
+        own = self.symbol >= 0
+        return replace(self, word=self.word[own], count=self.count[own], symbol=self.symbol[own])
+
     def symbols(self, keys: np.ndarray) -> np.ndarray:
-        """Network symbol per key."""
-        ending = GROUPS * GROUP_WORDS + (keys >> np.int64(58))
-        word, symbol = self.word[self.symbol >= 0], self.symbol[self.symbol >= 0]
-        if not len(word):
+        """Network symbol per key, for a table of grouped words."""
+        ending = self.groups * GROUP_WORDS + (keys >> np.int64(58))
+        if not len(self.word):
             return ending
-        at = np.minimum(np.searchsorted(word, keys), len(word) - 1)
-        return np.where(word[at] == keys, symbol[at], ending)
+        at = np.minimum(np.searchsorted(self.word, keys), len(self.word) - 1)
+        return np.where(self.word[at] == keys, self.symbol[at], ending)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Network symbol and count per key; the count is -1 if the table lacks the word."""
-        ending = GROUPS * GROUP_WORDS + (keys >> np.int64(58))
+        frequent = self.groups * GROUP_WORDS
         if not len(self.word):
-            return ending, np.full(len(keys), -1)
+            return frequent + (keys >> np.int64(58)), np.full(len(keys), -1)
         distinct, which = np.unique(keys, return_inverse=True)
         at = np.minimum(np.searchsorted(self.word, distinct), len(self.word) - 1)
         here = self.word[at] == distinct
         symbol = np.where(here & (self.symbol[at] >= 0), self.symbol[at],
-                          GROUPS * GROUP_WORDS + (distinct >> np.int64(58)))
+                          frequent + (distinct >> np.int64(58)))
         return symbol[which], np.where(here, self.count[at], -1)[which]
 
 
@@ -112,12 +126,12 @@ def _word_table(counts: DataFrame) -> tuple[WordTable, int]:
     word, n = (top.column(c).to_numpy() for c in ("word", "n"))
     order = np.argsort(word)
     word, n = word[order], n[order]
+    totals = (counts.groupBy(F.shiftrightunsigned("word", 58).alias("ending"))
+              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas())
     symbol = np.full(len(word), -1)
-    frequent = np.lexsort((word, -n))[:GROUPS * GROUP_WORDS]
+    frequent = np.lexsort((word, -n))[:group_count(int(totals.words.sum())) * GROUP_WORDS]
     symbol[frequent] = np.arange(len(frequent))
     # Rare classes hold what the groups do not.
-    totals = (counts.groupBy(F.shiftrightunsigned("word", 58).alias("ending"))
-              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas())
     class_tokens, class_distinct = np.zeros((2, ENDINGS))
     class_tokens[totals.ending], class_distinct[totals.ending] = totals.n, totals.words
     ending = word[frequent] >> np.int64(58)
@@ -133,13 +147,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class GatedNetwork:
     """A gated recurrent unit with a class-factored softmax, in NumPy."""
 
-    symbols = GROUPS * GROUP_WORDS + ENDINGS
-    shapes = {"embed": (symbols, STATE), "enter": (STATE, 3 * STATE), "bias": (3 * STATE,),
-              "recur": (STATE, 3 * STATE), "classes": (STATE, GROUPS + ENDINGS), "class_bias": (GROUPS + ENDINGS,),
-              "group": (GROUPS, STATE, GROUP_WORDS), "group_bias": (GROUPS, GROUP_WORDS)}
-
-    def __init__(self, end: int, weights: np.ndarray | None = None, seed: int = 7):
+    def __init__(self, end: int, weights: np.ndarray | None = None, seed: int = 7, groups: int = LEAST_GROUPS):
         self.end = end  # the symbol that ends every text
+        self.groups, self.symbols = groups, groups * GROUP_WORDS + ENDINGS
+        self.shapes = {
+            "embed": (self.symbols, STATE), "enter": (STATE, 3 * STATE), "bias": (3 * STATE,),
+            "recur": (STATE, 3 * STATE), "classes": (STATE, groups + ENDINGS), "class_bias": (groups + ENDINGS,),
+            "group": (groups, STATE, GROUP_WORDS), "group_bias": (groups, GROUP_WORDS)}
         sizes = [int(np.prod(s)) for s in self.shapes.values()]
         if weights is None:
             rng = np.random.default_rng(seed)
@@ -149,10 +163,15 @@ class GatedNetwork:
         self.parts = dict(zip(self.shapes, (w.reshape(s) for w, s in zip(
             np.split(self.weights, np.cumsum(sizes)[:-1]), self.shapes.values()))))
 
-    def advance(self, symbols: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
+    def entries(self) -> np.ndarray:
+        """What each symbol adds to the gates."""
+        return self.parts["embed"] @ self.parts["enter"] + self.parts["bias"]
+
+    def advance(self, symbols: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None,
+                entries: np.ndarray | None = None) -> np.ndarray:
         """States after each step of ``symbols`` (steps x lanes); ``fresh`` marks where a text begins."""
         p = self.parts
-        enter = (p["embed"] @ p["enter"] + p["bias"])[symbols]
+        enter = (self.entries() if entries is None else entries)[symbols]
         out = np.empty((*symbols.shape, STATE), np.float32)
         for t in range(len(symbols)):
             if fresh[t].any():
@@ -169,10 +188,10 @@ class GatedNetwork:
 
     def log_chance(self, states: np.ndarray, target: np.ndarray, learn: dict | None = None) -> np.ndarray:
         """Natural log-probability of each target's class, and of the word within a group."""
-        p = self.parts
-        rare = target >= GROUPS * GROUP_WORDS
+        p, groups = self.parts, self.groups
+        rare = target >= groups * GROUP_WORDS
         group = np.where(rare, 0, target // GROUP_WORDS)
-        chosen = np.where(rare, target - GROUPS * GROUP_WORDS + GROUPS, group)
+        chosen = np.where(rare, target - groups * GROUP_WORDS + groups, group)
         row = np.arange(len(target))
         raw = states @ p["classes"]
         raw += p["class_bias"]
@@ -188,7 +207,7 @@ class GatedNetwork:
             learn["group"], learn["group_bias"] = (np.zeros_like(p[k]) for k in ("group", "group_bias"))
         order = np.flatnonzero(~rare)
         order = order[np.argsort(group[order], kind="stable")]
-        border = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        border = np.searchsorted(group[order], np.arange(groups + 1))
         for g in np.flatnonzero(np.diff(border)):
             at = order[border[g]:border[g + 1]]
             own, word, line = states[at], target[at] % GROUP_WORDS, np.arange(len(at))
@@ -276,14 +295,14 @@ class GatedNetwork:
             target[k, :length[k]] = np.concatenate([stream[first[i]:first[i + 1]] for i in lane])
             text[k, :length[k]] = np.repeat(lane, size[lane])
         target, text = np.ascontiguousarray(target.T), np.ascontiguousarray(text.T)
-        state = np.zeros((len(lanes), STATE), np.float32)
+        state, entries = np.zeros((len(lanes), STATE), np.float32), self.entries()
         previous = np.full((1, len(lanes)), self.end)
         held: list[tuple[np.ndarray, ...]] = []
         for t in range(0, steps, WINDOW):
             busy = int(np.searchsorted(-length, -t))  # lanes that are longer than t
             now = target[t:t + WINDOW, :busy]
             symbols = np.vstack([previous[:, :busy], now[:-1]])
-            states = self.advance(symbols, symbols == self.end, state[:busy])
+            states = self.advance(symbols, symbols == self.end, state[:busy], entries=entries)
             live = (np.arange(t, t + len(now))[:, None] < length[:busy]).ravel()
             held.append((states.reshape(-1, STATE)[live], now.ravel()[live], text[t:t + WINDOW, :busy].ravel()[live]))
             state, previous = states[-1], now[-1:]
@@ -325,14 +344,15 @@ def learn_model(documents: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     counts = (documents.select("text").mapInArrow(_count, "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
     table, least = _word_table(counts)
-    end = int(table.symbols(np.array([_END]))[0])
-    network = GatedNetwork(end)
+    grouped = table.grouped()
+    end = int(grouped.symbols(np.array([_END]))[0])
+    network = GatedNetwork(end, groups=table.groups)
     for turn in range(rounds):
         weights = network.weights
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, tokens = GatedNetwork(end, weights), 0
-            for stream in _streams(batches, lambda part: table.symbols(word_keys(part.column("text"))[0])):
+            own, tokens = GatedNetwork(end, weights, groups=grouped.groups), 0
+            for stream in _streams(batches, lambda part: grouped.symbols(word_keys(part.column("text"))[0])):
                 own.learn(stream)
                 tokens += len(stream)
             if tokens:
@@ -342,7 +362,7 @@ def learn_model(documents: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
         share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
         mean = _average(share.mapInArrow(train, "weights binary, tokens long"))
         if mean is not None:
-            network = GatedNetwork(end, mean)
+            network = GatedNetwork(end, mean, groups=table.groups)
     return LanguageModel(network, table, counts, least)
 
 
@@ -368,7 +388,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     table, network = model.table, model.network
     whole = table.tokens + 0.5 * (table.distinct + 1)
     in_class = np.log10(table.class_tokens + 0.5 * (table.class_distinct + 1))
-    frequent = GROUPS * GROUP_WORDS
+    frequent = table.groups * GROUP_WORDS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []

@@ -13,7 +13,23 @@ def distinct_baskets(lines: DataFrame, orders: DataFrame, products: DataFrame) -
             .join(products.select("product_id"), "product_id", "left_semi"))
 
 
-def product_companions(baskets: DataFrame, k: int = 5) -> DataFrame:
+def basket_pairs(baskets: DataFrame, block: int = 1000) -> DataFrame:
+    """All pairs of products in a basket, once each: ``product_id`` below ``companion_id``.
+
+    A basket's products are dealt into blocks of about ``block``, and every two
+    blocks meet in a place of their own, so a wholesale order's pairs are made by
+    many tasks.  A basket of up to ``block`` products is one block.
+    """
+    blocks = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    dealt = baskets.join(blocks, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = dealt.select("order_id", "product_id", F.col("own").alias("row"), every.alias("column"))
+    columns = dealt.select("order_id", F.col("product_id").alias("companion_id"), every.alias("row"), F.col("own").alias("column"))
+    return (rows.join(columns, ["order_id", "row", "column"]).where(F.col("product_id") < F.col("companion_id"))
+            .select("product_id", "companion_id"))
+
+
+def product_companions(baskets: DataFrame, k: int = 5, block: int = 1000) -> DataFrame:
     """The ``k`` products that overlap most with each product's baskets.
 
     ``baskets`` holds distinct (order_id, product_id) pairs.  Overlap is the
@@ -22,9 +38,8 @@ def product_companions(baskets: DataFrame, k: int = 5) -> DataFrame:
     its smaller id, and counts are summed within tasks before they are shuffled.
     """
     sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("size"))
-    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
-    pairs = (baskets.join(other, "order_id").where(F.col("product_id") < F.col("companion_id"))
-             .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    pairs = (basket_pairs(baskets, block).groupBy("product_id", "companion_id")
+             .agg(F.count(F.lit(1)).alias("orders_together")))
     either = F.col("size") + F.col("companion_size") - F.col("orders_together")
     measured = (pairs.join(sizes, "product_id")
                 .join(sizes.select(F.col("product_id").alias("companion_id"), F.col("size").alias("companion_size")),

@@ -113,3 +113,13 @@ def test_unknown_gap_hides_its_interval_only(spark):
     products = spark.createDataFrame([(7, "jam", 1, 1), (None, "lost", 1, 1)], PRODUCTS)
     found = baskets.repurchase_intervals(mart.all_order_lines(lines, lines), orders, products).collect()
     assert [tuple(r) for r in found] == [(7, 1, 2, 3.5)]
+
+
+def test_wholesale_baskets_meet_block_by_block(spark):
+    rows = [(1, p) for p in range(40)] + [(2, p) for p in range(0, 40, 3)] + [(3, 5), (4, 5), (4, 6)]
+    frame = spark.createDataFrame(rows, "order_id long, product_id long")
+    expected = Counter((p, q) for o, p in rows for o2, q in rows if o == o2 and p < q)
+    for block in (1, 7, 1000):
+        assert Counter(map(tuple, baskets.basket_pairs(frame, block).collect())) == expected
+    assert (sorted(map(tuple, baskets.product_companions(frame, block=7).collect()))
+            == sorted(map(tuple, baskets.product_companions(frame).collect())))

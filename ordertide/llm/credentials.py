@@ -119,9 +119,12 @@ def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
 
     base = F.transform(F.filter("found", lambda s: s["kind_no"] < 3), lambda s: F.struct(
         s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-              for k in range(3)]
-    return (scanned.select("doc_id", *counts, base.alias("base")).join(judged, "doc_id", "left")
+
+    def count_of(kind_no: int):
+        # The function takes the span only: a second parameter would get its place in the array.
+        return F.size(F.filter("found", lambda s: s["kind_no"] == kind_no)).cast("long").alias(f"n_{KINDS[kind_no]}")
+
+    return (scanned.select("doc_id", *map(count_of, range(3)), base.alias("base")).join(judged, "doc_id", "left")
             .select("doc_id", "n_assign", "n_access", "n_hex", named(F.col("base")).alias("base"),
                     named(F.array_sort(F.concat("base", F.coalesce("added", F.array())))).alias("spans"),
                     F.coalesce("n_live", F.lit(0)).alias("n_live"),

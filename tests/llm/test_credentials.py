@@ -41,6 +41,15 @@ def test_spans_found_by_form_equal_plain_patterns(spark):
         assert set(r.base) <= set(r.spans)
 
 
+def test_each_kind_is_counted_wherever_its_spans_stand(spark):
+    """Made-up keys: the kinds stand in another order than the one they are listed in, or alone."""
+    access, digest = "AKIA" + "Z9" * 9, "0f" * 12
+    texts = [digest, access, f"{digest} {access}", f"{digest} {digest} password=abcdefgh", None]
+    rows = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    counts = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in credentials.find_secrets(rows).collect()}
+    assert counts == {0: (0, 0, 1), 1: (0, 1, 0), 2: (0, 1, 1), 3: (1, 0, 2), 4: (0, 0, 0)}
+
+
 def test_long_lists_of_hashes_take_linear_time():
     def seconds(lines):
         text = "\n".join(f"{hashlib.md5(str(i).encode()).hexdigest()}  Ab1Cd2Ef3Gh4Ij5Kl6Mn{i}" for i in range(lines))

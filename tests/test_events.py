@@ -187,3 +187,13 @@ def test_pretty_printed_and_padded_messages_are_valid(spark):
     padded = b"\n  " + json.dumps(dict(BASE, note="x" * 5000)).encode()
     got = [r.reason for r in events.validate_order_events(_messages(spark, [pretty, padded])).orderBy("offset").collect()]
     assert got == [None, None]
+
+
+def test_a_batch_keeps_the_text_of_rejected_messages_only(spark):
+    """Made-up messages: a valid one with a long extra field, and one that is cut short."""
+    valid = json.dumps({"order_id": 1, "user_id": 7, "order_number": 1, "order_dow": 0, "order_hour_of_day": 9,
+                        "days_since_prior_order": None, "note": "x" * 5000})
+    judged = events.validate_order_events(_messages(spark, [valid.encode(), b'{"order_id": 1']))
+    kept = {r.reason is None: r for r in order_stream.judged_fields(judged).collect()}
+    assert (kept[True].user_id, kept[True].payload) == (7, None) and max(len(str(v)) for v in kept[True]) < 100
+    assert kept[False].payload == '{"order_id": 1'

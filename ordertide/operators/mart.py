@@ -65,10 +65,14 @@ def fact_order_line(lines: DataFrame, orders: DataFrame) -> DataFrame:
     An inner equi-join on ``order_id``: lines of unknown or NULL orders drop
     out, orders without lines give nothing, and a repeated order row repeats
     its lines.
+
+    Both sides are dealt by order, and each task looks its lines up in its own orders.
+    Order files are so compact that by their size alone all orders could be sent to
+    every task, and sorting the lines would take far more memory than these orders.
     """
     o = orders.select("order_id", "user_id", "order_number", "days_since_prior_order",
                       time_id("order_dow", "order_hour_of_day").alias("time_id"))
-    return (lines.join(o, "order_id")
+    return (lines.join(o.hint("shuffle_hash"), "order_id")
             .select("order_id", "user_id", "product_id", "time_id", "order_number",
                     "days_since_prior_order", "add_to_cart_order", "reordered"))
 

@@ -2,7 +2,9 @@
 
 import pytest
 
+from ordertide.operators import mart
 from ordertide.plans import events, monitoring, warehouse
+from ordertide.sources.tables import ORDER_LINES, ORDERS
 
 CORE = [warehouse.churn_dataset, warehouse.top_products, warehouse.fact_with_product,
         events.running_customer_state, events.validate_order_events, monitoring.feature_psi,
@@ -29,3 +31,16 @@ def test_order_scan_reads_only_the_needed_columns(spark, small_dir):
 def test_cohort_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(events.order_cohort(spark, small_dir))
     assert "LessThanOrEqual(user_id,200)" in plan
+
+
+@pytest.fixture
+def order_history(spark):
+    """Lines and orders of two customers."""
+    orders = spark.createDataFrame([(i, i % 2, "prior", 1 + i // 2, 1, 9, None) for i in range(6)], ORDERS)
+    return spark.createDataFrame([(i, 7, 1, 0) for i in range(6)], ORDER_LINES), orders
+
+
+def test_orders_are_not_sent_whole_to_every_task(spark, order_history, tmp_path):
+    lines, orders = order_history
+    orders.write.parquet(f"{tmp_path}/orders")
+    assert "BroadcastHashJoin" not in _plan(mart.fact_order_line(lines, spark.read.parquet(f"{tmp_path}/orders")))

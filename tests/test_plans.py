@@ -1,5 +1,7 @@
 """Physical plans stay on the JVM and read only what they need."""
 
+import re
+
 import pytest
 
 from ordertide.operators import mart
@@ -44,3 +46,18 @@ def test_orders_are_not_sent_whole_to_every_task(spark, order_history, tmp_path)
     lines, orders = order_history
     orders.write.parquet(f"{tmp_path}/orders")
     assert "BroadcastHashJoin" not in _plan(mart.fact_order_line(lines, spark.read.parquet(f"{tmp_path}/orders")))
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be sent to every task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_lines_are_not_sorted_to_meet_their_orders(large_tables, order_history):
+    lines, orders = order_history
+    plan = _plan(mart.orders_by_day_part(mart.fact_order_line(lines, orders), mart.dim_time(orders)))
+    assert not re.search(r"Sort \[order_id", plan)

@@ -60,22 +60,28 @@ def repurchase_intervals(lines: DataFrame, orders: DataFrame, products: DataFram
     An interval runs from one order with the product to the customer's next one
     with it, and adds up the gaps of all orders in between; with an unknown gap
     among them it is left out.  Repeated order rows and lines change nothing.
+
+    Lines are dealt by order and then once by customer and product, which serves all
+    steps up to the counts per length of interval; only these counts meet per product.
     """
     so_far = Window.partitionBy("user_id").orderBy("order_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap = F.col("days_since_prior_order")
-    numbers = (orders.select("order_id", "user_id", "order_number", "days_since_prior_order").distinct()
-               .groupBy("user_id", "order_number")
+    numbers = (orders.select("order_id", "user_id", "order_number", "days_since_prior_order")
+               .repartition("user_id").distinct().groupBy("user_id", "order_number")
                .agg(F.coalesce(F.sum(gap), F.lit(0)).alias("days"), F.count_if(gap.isNull()).alias("unknown"),
                     F.collect_set("order_id").alias("order_ids"))
                .select(F.explode("order_ids").alias("order_id"), "user_id", "order_number", F.struct(
                    F.sum("days").over(so_far).alias("days"), F.sum("unknown").over(so_far).alias("unknown")).alias("at")))
-    known = products.select("product_id").where("product_id is not null").distinct()
-    bought = (lines.select("order_id", "product_id").distinct().join(known, "product_id").join(numbers, "order_id")
-              .select("user_id", "product_id", "order_number", "at").distinct())
-    before = F.lag("at").over(Window.partitionBy("user_id", "product_id").orderBy("order_number"))
-    return (bought.withColumn("before", before).where("before is not null and before.unknown = at.unknown")
-            .groupBy("product_id", "user_id", (F.col("at.days") - F.col("before.days")).cast("double").alias("days"))
-            .agg(F.count(F.lit(1)).alias("n"))
+    bought = (lines.select("order_id", "product_id").where("product_id is not null").join(numbers, "order_id")
+              .select("user_id", "product_id", "order_number", "at").repartition("user_id", "product_id").distinct())
+    own = Window.partitionBy("user_id", "product_id").orderBy("order_number")
+    intervals = (bought.withColumn("before", F.lag("at").over(own))
+                 .where("before is not null and before.unknown = at.unknown"))
+    first = F.col("user_id").isNotNull() & (F.row_number().over(own) == 1)
+    return (intervals.select("product_id", (F.col("at.days") - F.col("before.days")).cast("double").alias("days"),
+                             first.cast("int").alias("first"))
+            .groupBy("product_id", "days").agg(F.count(F.lit(1)).alias("n"), F.sum("first").alias("customers"))
             .groupBy("product_id")
-            .agg(F.count_distinct("user_id").alias("customers"), F.sum("n").alias("intervals"),
-                 F.percentile("days", 0.5, F.col("n")).alias("median_days")))
+            .agg(F.sum("customers").alias("customers"), F.sum("n").alias("intervals"),
+                 F.percentile("days", 0.5, F.col("n")).alias("median_days"))
+            .join(products.select("product_id").distinct(), "product_id"))

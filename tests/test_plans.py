@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ordertide.operators import mart
+from ordertide.operators import baskets, mart
 from ordertide.plans import events, monitoring, warehouse
 from ordertide.sources.tables import ORDER_LINES, ORDERS
 
@@ -61,3 +61,9 @@ def test_lines_are_not_sorted_to_meet_their_orders(large_tables, order_history):
     lines, orders = order_history
     plan = _plan(mart.orders_by_day_part(mart.fact_order_line(lines, orders), mart.dim_time(orders)))
     assert not re.search(r"Sort \[order_id", plan)
+
+
+def test_purchases_are_dealt_once_by_customer_and_product(large_tables, order_history):
+    lines, orders = order_history
+    plan = _plan(baskets.repurchase_intervals(lines, orders, lines.select("product_id")))
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, product_id#", plan)) == 1

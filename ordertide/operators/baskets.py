@@ -7,26 +7,35 @@ from pyspark.sql import functions as F
 
 
 def distinct_baskets(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct (order, product) pairs of known orders and known products."""
-    return (lines.select("order_id", "product_id").distinct()
+    """Distinct (order, product) pairs of known orders and known products.
+
+    Lines are dealt by order once, which also serves what is then done per order.
+    """
+    return (lines.select("order_id", "product_id").repartition("order_id").distinct()
             .join(orders.select("order_id"), "order_id", "left_semi")
             .join(products.select("product_id"), "product_id", "left_semi"))
 
 
+def _dealt(baskets: DataFrame, block: int) -> DataFrame:
+    """Each basket's sorted ``products``, once for every ``block`` of them, with the ``places`` of these.
+
+    The blocks are dealt over tasks, so that a wholesale order does not stay in one.
+    """
+    last = F.size("products")
+    blocks = F.explode(F.sequence(F.lit(0), F.floor((last - 1) / block).cast("int")))
+    return (baskets.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+            .select("order_id", "products", blocks.alias("block")).repartition("order_id", "block")
+            .select("products", F.sequence(F.col("block") * block + 1, F.least((F.col("block") + 1) * block, last)).alias("places")))
+
+
 def basket_pairs(baskets: DataFrame, block: int = 1000) -> DataFrame:
     """All pairs of products in a basket, once each: ``product_id`` below ``companion_id``.
 
-    A basket's products are dealt into blocks of about ``block``, and every two
-    blocks meet in a place of their own, so a wholesale order's pairs are made by
-    many tasks.  A basket of up to ``block`` products is one block.
+    A basket is one array, in which each product meets those behind it.
     """
-    blocks = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    dealt = baskets.join(blocks, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = dealt.select("order_id", "product_id", F.col("own").alias("row"), every.alias("column"))
-    columns = dealt.select("order_id", F.col("product_id").alias("companion_id"), every.alias("row"), F.col("own").alias("column"))
-    return (rows.join(columns, ["order_id", "row", "column"]).where(F.col("product_id") < F.col("companion_id"))
-            .select("product_id", "companion_id"))
+    return (_dealt(baskets, block).select("products", F.explode("places").alias("place"))
+            .select(F.element_at("products", F.col("place")).alias("product_id"),
+                    F.explode(F.slice("products", F.col("place") + 1, F.size("products"))).alias("companion_id")))
 
 
 def product_companions(baskets: DataFrame, k: int = 5, block: int = 1000) -> DataFrame:
@@ -37,7 +46,9 @@ def product_companions(baskets: DataFrame, k: int = 5, block: int = 1000) -> Dat
     equal overlaps go by the smaller companion.  Each pair is counted once, from
     its smaller id, and counts are summed within tasks before they are shuffled.
     """
-    sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("size"))
+    # From the baskets as dealt for the pairs, so that they are put together once.
+    sizes = (_dealt(baskets, block).select("products", F.explode("places").alias("place"))
+             .groupBy(F.element_at("products", F.col("place")).alias("product_id")).agg(F.count(F.lit(1)).alias("size")))
     pairs = (basket_pairs(baskets, block).groupBy("product_id", "companion_id")
              .agg(F.count(F.lit(1)).alias("orders_together")))
     either = F.col("size") + F.col("companion_size") - F.col("orders_together")
@@ -46,9 +57,10 @@ def product_companions(baskets: DataFrame, k: int = 5, block: int = 1000) -> Dat
                       "companion_id")
                 .select("product_id", "companion_id", "orders_together",
                         (F.col("orders_together") / either).alias("overlap")))
-    both_ways = measured.unionByName(measured.select(
-        F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"),
-        "orders_together", "overlap"))
+    both_ways = measured.select(F.inline(F.array(
+        F.struct("product_id", "companion_id", "orders_together", "overlap"),
+        F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"),
+                 "orders_together", "overlap"))))
     order = Window.partitionBy("product_id").orderBy(F.desc("overlap"), "companion_id")
     return (both_ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("product_id", "rank", "companion_id", "orders_together", "overlap"))

@@ -67,3 +67,9 @@ def test_purchases_are_dealt_once_by_customer_and_product(large_tables, order_hi
     lines, orders = order_history
     plan = _plan(baskets.repurchase_intervals(lines, orders, lines.select("product_id")))
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, product_id#", plan)) == 1
+
+
+def test_products_of_a_basket_meet_without_a_join(large_tables, order_history):
+    lines, _ = order_history
+    plan = _plan(baskets.basket_pairs(lines.select("order_id", "product_id").distinct()))
+    assert "Join" not in plan

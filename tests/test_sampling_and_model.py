@@ -119,3 +119,18 @@ def test_forest_scores_and_reloads(spark, tmp_path):
     assert order == cols and meta == {"auc": 0.9}
     again = [r.churn_probability for r in scoring.churn_probability(loaded, df).collect()]
     assert again == probs
+
+
+def test_rows_to_train_on_lie_in_no_more_parts_than_they_need(spark, monkeypatch):
+    rows = spark.range(0, 1_000, 1, 40).select((F.col("id") % 7).alias("size"), (F.col("id") % 2).alias("churn"))
+
+    def gathered():
+        parts = forest.gather_for_training(rows)
+        assert sorted(parts.collect()) == sorted(rows.collect())
+        return parts.rdd.getNumPartitions()
+
+    assert gathered() == 1
+    monkeypatch.setattr(forest, "WORTHWHILE_PART", 10)
+    assert gathered() == min(100, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(forest, "LARGEST_PART", 20)
+    assert gathered() == max(50, spark.sparkContext.defaultParallelism)

@@ -36,3 +36,17 @@ def test_update_equals_one_build_and_counts_nothing_twice(spark, small_dir, tmp_
         r = changes[name]
         assert (r.rows_before, r.removed, r.added, r.rows_after) == (
             old.total(), (old - rows).total(), (rows - old).total(), rows.total())
+
+
+def test_rows_of_a_table_that_was_not_written_again_are_not_compared(spark, tmp_path):
+    store.refresh_table(spark.range(20), str(tmp_path), "raw", "orders")
+    first, again = (store.read_stored(spark, str(tmp_path), "raw", "orders") for _ in range(2))
+
+    def changes(after):
+        found = warehouse.table_changes({"orders": first}, {"orders": after})
+        compared = "hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()
+        return compared, [tuple(r) for r in found.collect()]
+
+    assert changes(again) == (False, [("orders", 20, 0, 0, 20)])
+    assert changes(again.where("id < 15")) == (True, [("orders", 20, 5, 0, 15)])
+    assert changes(store.refresh_table(spark.range(5, 22), str(tmp_path), "raw", "orders")) == (True, [("orders", 20, 5, 2, 17)])

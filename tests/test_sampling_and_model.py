@@ -134,3 +134,5 @@ def test_rows_to_train_on_lie_in_no_more_parts_than_they_need(spark, monkeypatch
     assert gathered() == min(100, spark.sparkContext.defaultParallelism)
     monkeypatch.setattr(forest, "LARGEST_PART", 20)
     assert gathered() == max(50, spark.sparkContext.defaultParallelism)
+    few = rows.coalesce(2)
+    assert forest.gather_for_training(few) is few
